@@ -7,10 +7,16 @@ tables it needs (with their declared schemas) and composes the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import DEFAULT_AS_OF
+from ledgerlens.operators import customers as cu
 from ledgerlens.operators import features as fe
+from ledgerlens.operators import life_events as le
 from ledgerlens.operators import profile as pf
+from ledgerlens.operators import recommend as rc
+from ledgerlens.operators import shop as sh
+from ledgerlens.operators import spending as sp
 from ledgerlens.operators import wellbeing as wb
 from ledgerlens.operators.features import PRIOR, TRAILING
 from ledgerlens.sources.tables import Tables
@@ -106,3 +112,181 @@ def wellbeing_score(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 
 def wellbeing_actions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return wb.wellbeing_actions(pillars(Tables(spark, folder), as_of))
+
+
+# --- spending --------------------------------------------------------------
+
+def categorise_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.categorise_transactions(Tables(spark, folder).ledger_entries)
+
+
+def bank_spending_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return sp.bank_spending_summary(Tables(spark, folder).ledger_entries, as_of)
+
+
+def bank_top_categories(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return sp.bank_top_categories(Tables(spark, folder).ledger_entries, as_of)
+
+
+def customer_spending_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sp.customer_spending_summary(t.ledger_entries, t.accounts, as_of)
+
+
+def customer_top_categories(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sp.customer_top_categories(t.ledger_entries, t.accounts, as_of)
+
+
+def month_on_month(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sp.month_on_month(t.ledger_entries, t.accounts, as_of)
+
+
+def spending_anomalies(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sp.spending_anomalies(t.ledger_entries, t.accounts, as_of)
+
+
+def recent_expenses(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sp.recent_expenses(t.ledger_entries, t.accounts, as_of)
+
+
+def spending_habits_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sp.spending_habits_report(t.ledger_entries, t.shop_orders, t.shop_products, as_of,
+                                     sh.shop_revenue_by_category)
+
+
+def spending_habits_for_user(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per customer: the 30-day summary, top categories, month-on-month, anomalies and
+    recent expenses, each nested as an array (all bounded per customer)."""
+    t = Tables(spark, folder)
+    led, acc = t.ledger_entries, t.accounts
+    summary = sp.customer_spending_summary(led, acc, as_of)
+
+    def nest(df: DataFrame, name: str, order: str) -> DataFrame:
+        cols = [c for c in df.columns if c != "customer_id"]
+        return (df.groupBy("customer_id")
+                .agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
+                .select("customer_id", name))
+
+    top = nest(sp.customer_top_categories(led, acc, as_of), "top_categories", "rank")
+    mom = nest(sp.month_on_month(led, acc, as_of).select(
+        "customer_id", "category", "current_spend", "prior_spend", "change_pct", "trend"),
+        "month_on_month", "category")
+    anomalies = nest(sp.spending_anomalies(led, acc, as_of), "anomalies", "rank")
+    recent = nest(sp.recent_expenses(led, acc, as_of), "recent_expenses", "rank")
+    return (summary.join(top, "customer_id", "left").join(mom, "customer_id", "left")
+            .join(anomalies, "customer_id", "left").join(recent, "customer_id", "left"))
+
+
+# --- life events -------------------------------------------------------------
+
+def _entries_90d(t: Tables, as_of) -> DataFrame:
+    return fe.customer_transactions(t.ledger_entries, t.accounts, as_of, 90)
+
+
+def event_house_purchase(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return le.event_house_purchase(le.event_signals(_entries_90d(Tables(spark, folder), as_of)))
+
+
+def event_childcare(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return le.event_childcare(le.event_signals(_entries_90d(Tables(spark, folder), as_of)))
+
+
+def event_school(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return le.event_school(le.event_signals(_entries_90d(Tables(spark, folder), as_of)))
+
+
+def event_windfall(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return le.event_windfall(le.event_signals(_entries_90d(Tables(spark, folder), as_of)))
+
+
+def event_large_credit(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    entries = _entries_90d(Tables(spark, folder), as_of)
+    return le.event_large_credit(le.large_credits(entries, le.event_signals(entries)))
+
+
+def event_income_change(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return le.income_change(_entries_90d(Tables(spark, folder), as_of))
+
+
+def event_retirement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    entries = _entries_90d(Tables(spark, folder), as_of)
+    return le.event_retirement(le.event_signals(entries), le.retirement_evidence(entries))
+
+
+def life_events(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return le.life_events(_entries_90d(Tables(spark, folder), as_of))
+
+
+def life_event_actions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return le.life_event_actions(le.life_events(_entries_90d(t, as_of)), t.bank_products)
+
+
+# --- recommendation ------------------------------------------------------------
+
+def _pairs(t: Tables, as_of) -> DataFrame:
+    return rc.eligibility(rc.recommendation_features(_features(t, as_of)), t.bank_products)
+
+
+def recommendation_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rc.recommendation_features(_features(Tables(spark, folder), as_of)).drop("holdings")
+
+
+def product_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    position = fe.account_position(t.customers, t.accounts)
+    rec = position.join(t.customers.select("customer_id", "age"), "customer_id")
+    return rc.product_eligibility(rc.eligibility(rec, t.bank_products))
+
+
+def product_scores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rc.product_scores(_pairs(Tables(spark, folder), as_of))
+
+
+def product_scores_accounts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rc.product_scores_accounts(_pairs(Tables(spark, folder), as_of))
+
+
+def product_scores_isas(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rc.product_scores_isas(_pairs(Tables(spark, folder), as_of))
+
+
+def product_scores_savings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rc.product_scores_savings(_pairs(Tables(spark, folder), as_of))
+
+
+def recommend_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return rc.recommend_products(_pairs(t, as_of), t.bank_products)
+
+
+# --- customers and sessions ------------------------------------------------------
+
+def customer_lookup(spark: SparkSession, folder: str, normalise: bool = True) -> DataFrame:
+    t = Tables(spark, folder)
+    return cu.customer_lookup(t.session_events, t.customers, normalise)
+
+
+def customer_activity(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
+    t = Tables(spark, folder)
+    return cu.customer_activity(t.customers, t.accounts, t.ledger_entries, k)
+
+
+def balance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cu.balance_summary(t.customers, t.accounts, t.ledger_entries)
+
+
+def session_verification(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cu.session_verification(cu.lookups(t.session_events, t.customers))
+
+
+def access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cu.access_audit(t.session_events, cu.session_verification(cu.lookups(t.session_events, t.customers)))
