@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 def exact_median_p95(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group of ``keys``: n, p50 (interpolated) and p95 (index floor(0.95 n)) of ``value``.
 
-    NULL values are ignored; groups with no values are absent.
+    NULL values are ignored; groups with no values are absent. The results keep
+    the value's type, so a decimal input gives an exact midpoint for p50.
     """
     counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
               .agg(F.count(F.lit(1)).alias("c")))
@@ -34,7 +35,7 @@ def exact_median_p95(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     lo = F.floor((n - 1) / 2)
     hi = F.ceil((n - 1) / 2)
     p95 = F.floor(n * 95 / 100)
-    v = F.col(value).cast("double")
+    v = F.col(value)
     return (ranked.groupBy(*keys)
             .agg(F.first("n").alias("n"),
                  F.max(F.when(holds(lo), v)).alias("_lo"),

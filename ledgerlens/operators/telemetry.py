@@ -17,6 +17,16 @@ RECORD_COLUMNS = ["call_id", "ts", "session_id", "agent_name", "model", "input_t
                   "total_tokens", "cost_usd", "latency_ms", "prompt_preview", "response_preview"]
 
 
+def _exact(col: str) -> Column:
+    """Milliseconds as an exact decimal, so means and midpoints round half up exactly."""
+    return F.col(col).cast("decimal(18,3)")
+
+
+def _round2(value: Column) -> Column:
+    """Round half up to 2 places; NULL (no values) gives 0."""
+    return F.coalesce(F.round(value, 2).cast("double"), F.lit(0.0))
+
+
 def normalised_model(model: Column) -> Column:
     """Trim and lower-case, then keep the text after the last '/'; NULL gives ''."""
     return F.coalesce(F.substring_index(F.lower(F.trim(model)), "/", -1), F.lit(""))
@@ -75,13 +85,14 @@ def llm_summary(records: DataFrame) -> DataFrame:
         F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("bigint").alias("output_tokens"),
         F.coalesce(F.sum("total_tokens"), F.lit(0)).cast("bigint").alias("total_tokens"),
         F.round(F.coalesce(F.sum("cost_usd"), F.lit(0.0)), 8).alias("total_cost"),
-        F.round(F.coalesce(F.avg("latency_ms"), F.lit(0.0)), 2).alias("mean_latency_ms"))
-    stats = exact_median_p95(records.withColumn("_all", F.lit(1)), ["_all"], "latency_ms")
+        _round2(F.avg(_exact("latency_ms"))).alias("mean_latency_ms"))
+    stats = exact_median_p95(records.select(F.lit(1).alias("_all"), _exact("latency_ms").alias("ms")),
+                             ["_all"], "ms")
     return (totals.join(F.broadcast(stats.select("p50", "p95")), F.lit(True), "left")
             .select("calls", "input_tokens", "output_tokens", "total_tokens", "total_cost",
                     "mean_latency_ms",
-                    F.round(F.coalesce(F.col("p50"), F.lit(0.0)), 2).alias("p50_latency_ms"),
-                    F.round(F.coalesce(F.col("p95"), F.lit(0.0)), 2).alias("p95_latency_ms")))
+                    _round2(F.col("p50")).alias("p50_latency_ms"),
+                    _round2(F.col("p95")).alias("p95_latency_ms")))
 
 
 def cost_by_session(records: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def cost_by_session(records: DataFrame) -> DataFrame:
                  F.sum("output_tokens").cast("bigint").alias("output_tokens"),
                  F.sum("total_tokens").cast("bigint").alias("total_tokens"),
                  F.round(F.sum("cost_usd"), 8).alias("cost_usd"),
-                 F.round(F.avg("latency_ms"), 2).alias("mean_latency_ms")))
+                 _round2(F.avg(_exact("latency_ms"))).alias("mean_latency_ms")))
 
 
 def _newest_first(records: DataFrame, limit: int | None, rank_col: str, cols: list[str]) -> DataFrame:
@@ -144,14 +155,15 @@ def tool_stats(tool_logs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count_if(F.col("success")).alias("successes"),
                  F.count_if(~F.col("success")).alias("errors"),
-                 F.avg("duration_ms").alias("mean_ms")))
-    pct = exact_median_p95(calls, ["tool_name"], "duration_ms")
+                 F.avg(_exact("duration_ms")).alias("mean_ms")))
+    pct = exact_median_p95(calls.select("tool_name", _exact("duration_ms").alias("duration_ms")),
+                           ["tool_name"], "duration_ms")
     everyone = Window.partitionBy()
     return (base.join(pct, "tool_name", "left")
             .select("tool_name", "calls", "successes", "errors",
-                    F.round(F.coalesce(F.col("mean_ms"), F.lit(0.0)), 2).alias("mean_ms"),
-                    F.round(F.coalesce(F.col("p50"), F.lit(0.0)), 2).alias("p50_ms"),
-                    F.round(F.coalesce(F.col("p95"), F.lit(0.0)), 2).alias("p95_ms"),
+                    _round2(F.col("mean_ms")).alias("mean_ms"),
+                    _round2(F.col("p50")).alias("p50_ms"),
+                    _round2(F.col("p95")).alias("p95_ms"),
                     (F.col("calls") / F.max("calls").over(everyone)).alias("share_of_busiest"),
                     F.sum("calls").over(everyone).cast("bigint").alias("total_calls")))
 
