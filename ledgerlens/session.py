@@ -37,15 +37,22 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder.
 
-    Streaming checkpoints and written intermediate tables go below it, so that
-    they survive the loss of any executor. The folder must be set by whoever
-    configures the session; jobs never invent a machine-local one.
+    Read from the ``spark.checkpoint.dir`` setting, or else from the folder set
+    on the SparkContext with ``setCheckpointDir``. Streaming checkpoints and
+    written intermediate tables go below it, so that they survive the loss of
+    any executor. Whoever configures the session must set it; jobs never
+    invent a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or object storage) before running this job")
+            "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+            "to a shared folder, for example on HDFS or object storage, before running this job")
     return root.rstrip("/")

@@ -22,10 +22,9 @@ def data_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="ledgerlens-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ledgerlens-test-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlens-test-ckpt-"))
     yield session
 
 
