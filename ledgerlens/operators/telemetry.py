@@ -60,7 +60,11 @@ def _preview(parts: Column) -> Column:
 
 def llm_call_records(llm_logs: DataFrame, previews: bool = True) -> DataFrame:
     """One priced record per call: latency, tokens, cost and 500-character previews."""
-    calls = llm_logs.dropDuplicates(["call_id"])
+    return record_columns(llm_logs.dropDuplicates(["call_id"]), previews)
+
+
+def record_columns(calls: DataFrame, previews: bool = True) -> DataFrame:
+    """Price and describe already de-duplicated calls (also used on streams)."""
     _, pin, pout = _price_lookup(normalised_model(F.col("model")))
     tin = F.coalesce(F.col("input_tokens"), F.lit(0)).cast("bigint")
     tout = F.coalesce(F.col("output_tokens"), F.lit(0)).cast("bigint")
@@ -206,3 +210,13 @@ def merge_session_meta(stored: DataFrame, batch_writes: DataFrame) -> DataFrame:
     return (both.groupBy("session_id", "meta_key")
             .agg(F.max_by("meta_value", "last_seq").alias("meta_value"),
                  F.max("last_seq").alias("last_seq")))
+
+
+def merge_session_meta_table(spark, stored_path: str, batch_writes: DataFrame, output_path: str) -> DataFrame:
+    """Merge a batch of metadata writes into the table stored at ``stored_path``.
+
+    The merged table is written as a new version at ``output_path`` (the stored
+    version is left untouched, so a failed merge can simply be re-run).
+    """
+    merge_session_meta(spark.read.parquet(stored_path), batch_writes).write.parquet(output_path)
+    return spark.read.parquet(output_path)

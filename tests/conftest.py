@@ -11,7 +11,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, checkpoint_root
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -22,9 +22,12 @@ def data_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="ledgerlens-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g",
-                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ledgerlens-test-ckpt-")})
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
+    try:
+        checkpoint_root(session)
+    except RuntimeError:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-test-ckpt-"))
     yield session
 
 
