@@ -39,6 +39,16 @@ def read_ndjson(spark: SparkSession, path: str, table: str) -> DataFrame:
             .option("multiLine", "false").json(path))
 
 
+def parsed_count(df: DataFrame) -> int:
+    """Row count that parses every field of every row.
+
+    A bare ``count()`` reads no column, so a JSON reader would skip the values
+    and a malformed record would go unnoticed until the write.
+    """
+    every_field = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    return df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(every_field)).alias("chars")).collect()[0]["n"]
+
+
 def _read_if_present(spark: SparkSession, path: str | None, table: str) -> DataFrame | None:
     """The file's rows, or None when no path is given or nothing exists there."""
     if not path:
@@ -62,7 +72,7 @@ def load_bank_dataset(spark: SparkSession, files: Mapping[str, str | None], data
     checked: list[tuple[str, DataFrame | None, int | None]] = []
     for name in BANK_TABLES:
         df = _read_if_present(spark, files.get(name), name)
-        checked.append((name, df, None if df is None else df.count()))
+        checked.append((name, df, None if df is None else parsed_count(df)))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, df, _ in checked:
         if df is not None:

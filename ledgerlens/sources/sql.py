@@ -55,8 +55,9 @@ def guard_reason(sql: str | None) -> str | None:
     return None
 
 
-def guard_reason_column(sql: Column) -> Column:
+def guard_reason_column(sql: Column | str) -> Column:
     """``guard_reason`` as a Column expression (NULL when the statement is accepted)."""
+    sql = F.col(sql) if isinstance(sql, str) else sql
     body = F.regexp_replace(F.regexp_replace(sql, LEXEMES, " "), r";\s*$", "")
     body = F.trim(body)
     first = F.lower(F.regexp_extract(body, FIRST_WORD, 1))
