@@ -63,7 +63,12 @@ def search_questions(session_events: DataFrame) -> DataFrame:
 
 
 def bm25_passage_scores(passages: DataFrame, questions: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
-    """BM25 score of every passage sharing a token with a question (score > 0 only)."""
+    """BM25 score of every passage sharing a token with a question text (score > 0 only).
+
+    Scored once per distinct question text. Each (token, passage) weight is
+    computed once in the postings table; a question's passage score is the sum
+    of the weights of its distinct tokens.
+    """
     ptoks = passages.select("page_id", "passage_no", tokens(F.col("text")).alias("toks"))
     lengths = ptoks.select("page_id", "passage_no", F.size("toks").alias("dl"))
     stats = lengths.agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"))
@@ -73,31 +78,41 @@ def bm25_passage_scores(passages: DataFrame, questions: DataFrame, k1: float = K
     idf = (df_.crossJoin(F.broadcast(stats))
            .select("token", F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
                    "avgdl"))
-    qtoks = questions.select("session_id", "seq", F.explode(F.array_distinct(tokens(F.col("query_text"))))
-                             .alias("token"))
-    postings = tf.join(lengths, ["page_id", "passage_no"]).join(idf, "token")
     norm = F.col("tf") + k1 * (1 - b + b * F.col("dl") / F.col("avgdl"))
-    term = F.col("idf") * F.col("tf") * (k1 + 1) / norm
+    postings = (tf.join(lengths, ["page_id", "passage_no"]).join(idf, "token")
+                .select("token", "page_id", "passage_no",
+                        (F.col("idf") * F.col("tf") * (k1 + 1) / norm).alias("w")))
+    qtoks = (questions.select("query_text").distinct()
+             .select("query_text", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("token")))
     return (qtoks.join(postings, "token")
-            .groupBy("session_id", "seq", "page_id", "passage_no").agg(F.sum(term).alias("score"))
+            .groupBy("query_text", "page_id", "passage_no").agg(F.sum("w").alias("score"))
             .where(F.col("score") > 0))
 
 
 def search_passages(passages: DataFrame, questions: DataFrame, k: int = 10, segments: int = 10) -> DataFrame:
     """Per question: the k best pages (page score = best passage score), each with up to
-    ``segments`` matching passages by score."""
+    ``segments`` matching passages by score.
+
+    Pages are ranked from a per-page maximum (a hash aggregate); passages are
+    ordered only within the k pages kept, so the per-page sort touches a small
+    fraction of the scored passages.
+    """
     scored = bm25_passage_scores(passages, questions)
-    texts = passages.select("page_id", "passage_no", "url", "text")
-    seg_w = Window.partitionBy("session_id", "seq", "page_id").orderBy(F.col("score").desc(), "passage_no")
-    segs = (scored.withColumn("r", F.row_number().over(seg_w)).where(F.col("r") <= segments)
-            .join(texts, ["page_id", "passage_no"])
-            .groupBy("session_id", "seq", "page_id")
-            .agg(F.max("score").alias("score"), F.first("url").alias("url"),
-                 F.array_sort(F.collect_list(F.struct("r", "text"))).alias("_segs")))
-    page_w = Window.partitionBy("session_id", "seq").orderBy(F.col("score").desc(), F.col("page_id").asc())
-    return (segs.withColumn("rank", F.row_number().over(page_w)).where(F.col("rank") <= k)
-            .select("session_id", "seq", F.col("rank").cast("int").alias("rank"), "page_id", "url", "score",
-                    F.transform("_segs", lambda s: s["text"]).alias("segments")))
+    pages = scored.groupBy("query_text", "page_id").agg(F.max("score").alias("score"))
+    page_w = Window.partitionBy("query_text").orderBy(F.col("score").desc(), F.col("page_id").asc())
+    top = pages.withColumn("rank", F.row_number().over(page_w)).where(F.col("rank") <= k)
+    seg_w = Window.partitionBy("query_text", "page_id").orderBy(F.col("score").desc(), "passage_no")
+    segs = (scored.join(top.select("query_text", "page_id"), ["query_text", "page_id"], "left_semi")
+            .withColumn("r", F.row_number().over(seg_w)).where(F.col("r") <= segments)
+            .join(passages.select("page_id", "passage_no", "text"), ["page_id", "passage_no"])
+            .groupBy("query_text", "page_id")
+            .agg(F.array_sort(F.collect_list(F.struct("r", "text"))).alias("_segs")))
+    urls = passages.select("page_id", "url").distinct()
+    per_text = (top.join(segs, ["query_text", "page_id"]).join(urls, "page_id")
+                .select("query_text", F.col("rank").cast("int").alias("rank"), "page_id", "url", "score",
+                        F.transform("_segs", lambda s: s["text"]).alias("segments")))
+    return (questions.select("session_id", "seq", "query_text").join(per_text, "query_text")
+            .select("session_id", "seq", "rank", "page_id", "url", "score", "segments"))
 
 
 def grounding_context(questions: DataFrame, hits: DataFrame, default_url: str) -> DataFrame:
