@@ -290,3 +290,9 @@ def session_verification(spark: SparkSession, folder: str) -> DataFrame:
 def access_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return cu.access_audit(t.session_events, cu.session_verification(cu.lookups(t.session_events, t.customers)))
+
+
+def customer_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The shared customer-grain aggregate (demographics, account position, 90-day cash flow)
+    that profile, wellbeing, recommendation and review jobs all derive from."""
+    return _features(Tables(spark, folder), as_of)
