@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import MONEY, as_date, money
+from ledgerlens.functions.ranking import row_number_within
 
 # LIKE has an escape character; a control character no search term contains
 # stands in for "no escape", so '%' and '_' in a term always act as wildcards.
@@ -31,11 +32,15 @@ def _last_30_days(orders: DataFrame, as_of) -> DataFrame:
 
 
 def order_history(users: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every order with the user's email, product, quantity, current price and status."""
+    """Every order with the user's email, product, quantity, current price and status.
+
+    Orders are numbered newest first within each user; a user with a large share
+    of all orders is numbered across many tasks (see ``row_number_within``).
+    """
     priced = _priced(orders, products).join(users.select("user_id", "email"), "user_id")
-    w = Window.partitionBy("user_id").orderBy(F.col("order_date").desc(), F.col("order_id").desc())
-    return priced.select("order_id", "user_id", "email",
-                         F.row_number().over(w).cast("int").alias("order_rank"), "order_date",
+    ranked = row_number_within(priced, ["user_id"], [F.col("order_date").desc(), F.col("order_id").desc()],
+                               "order_rank")
+    return ranked.select("order_id", "user_id", "email", F.col("order_rank").cast("int"), "order_date",
                          "product_name", "quantity", "price", F.col("amount").alias("line_total"),
                          "status")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import DEFAULT_MODEL_PRICE, MODEL_PRICES
+from ledgerlens.functions.ranking import global_row_number
 from ledgerlens.functions.stats import exact_median_p95
 
 PREVIEW_CHARS = 500
@@ -117,28 +118,10 @@ def _newest_first(records: DataFrame, limit: int | None, rank_col: str, cols: li
         base = records.orderBy(*order).limit(int(limit))
         rank = F.row_number().over(Window.orderBy(*order))
     else:
-        return _global_rank(records, order, rank_col).select(rank_col, *cols)
+        return global_row_number(records, order, rank_col).select(rank_col, *cols)
     return base.select(rank.cast("bigint").alias(rank_col), *cols)
 
 
-def _global_rank(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
-    """Rank every row by ``order`` without funnelling the table through one task.
-
-    Range-partition and sort by the order, number rows within each partition,
-    then add the row count of all earlier partitions (a tiny per-partition
-    table, broadcast back).
-    """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint")))
-
-
 def cost_by_turn(records: DataFrame, limit: int | None = None) -> DataFrame:
     """One cost row per call, newest first; ``limit`` keeps the latest N."""
     cols = ["call_id", "ts", "session_id", "agent_name", "model", "total_tokens", "cost_usd", "latency_ms"]
