@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_DOMAIN = "fernbank.example"
 K1, B = 1.2, 0.75
+# Scores are rounded to this many decimals, so that equal passages on different
+# pages tie exactly whatever order their terms were summed in.
+SCORE_DIGITS = 9
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # Elements whose text is never page content.
 BOILERPLATE_PATTERN = r"(?is)<(script|style|nav|footer)\b[^>]*>.*?</\1\s*>"
@@ -67,7 +70,7 @@ def bm25_passage_scores(passages: DataFrame, questions: DataFrame, k1: float = K
 
     Scored once per distinct question text. Each (token, passage) weight is
     computed once in the postings table; a question's passage score is the sum
-    of the weights of its distinct tokens.
+    of the weights of its distinct tokens, rounded to ``SCORE_DIGITS`` places.
     """
     ptoks = passages.select("page_id", "passage_no", tokens(F.col("text")).alias("toks"))
     lengths = ptoks.select("page_id", "passage_no", F.size("toks").alias("dl"))
@@ -85,7 +88,7 @@ def bm25_passage_scores(passages: DataFrame, questions: DataFrame, k1: float = K
     qtoks = (questions.select("query_text").distinct()
              .select("query_text", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("token")))
     return (qtoks.join(postings, "token")
-            .groupBy("query_text", "page_id", "passage_no").agg(F.sum("w").alias("score"))
+            .groupBy("query_text", "page_id", "passage_no").agg(F.round(F.sum("w"), SCORE_DIGITS).alias("score"))
             .where(F.col("score") > 0))
 
 
