@@ -8,6 +8,7 @@ leaves every table as it was.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,3 +140,42 @@ def load_shop_dataset(spark: SparkSession, database: str, files: Mapping[str, st
 def ndjson_paths(folder: str, tables: Sequence[str]) -> dict[str, str]:
     """``{table: folder/table.json}`` for the given tables."""
     return {t: os.path.join(folder, f"{t}.json") for t in tables}
+
+
+def resolve_variables(text: str, env: Mapping[str, str]) -> str:
+    """Replace ``${NAME}`` with ``env[NAME]``; an unknown name is an error."""
+    def value(m):
+        if m.group(1) not in env:
+            raise KeyError(f"undefined variable {m.group(1)!r} in {text!r}")
+        return env[m.group(1)]
+    return re.sub(r"\$\{(\w+)\}", value, text)
+
+
+def load_manifest(spark: SparkSession, manifest: Mapping, env: Mapping[str, str] | None = None) -> DataFrame:
+    """Reload one dataset described by a manifest (a parsed YAML or JSON mapping).
+
+    The manifest names a ``dataset`` (the database, ``${VAR}`` allowed) and its
+    ``tables``: a mapping from table name to ``{"file": path}`` or
+    ``{"rows": [...]}`` (never both; ``${VAR}`` allowed in paths). Bank
+    datasets (tables named like the bank tables) reload from files with
+    missing files skipped; shop datasets check every required field first.
+    Returns the load report.
+    """
+    env = dict(os.environ if env is None else env)
+    database = resolve_variables(str(manifest["dataset"]), env)
+    tables = manifest.get("tables", {})
+    files, rows = {}, {}
+    for name, spec in tables.items():
+        if "file" in spec and "rows" in spec:
+            raise ValueError(f"table {name} is given both as a file and as inline rows")
+        if "file" in spec:
+            files[name] = resolve_variables(str(spec["file"]), env)
+        elif "rows" in spec:
+            rows[name] = spec["rows"]
+    if set(tables) <= set(BANK_TABLES):
+        if rows:
+            raise ValueError("bank tables load from files only")
+        return load_bank_dataset(spark, files, database)
+    if set(tables) <= set(SHOP_TABLES):
+        return load_shop_dataset(spark, database, files=files, rows=rows)
+    raise ValueError(f"a manifest covers either bank or shop tables: {sorted(tables)}")

@@ -120,3 +120,19 @@ def test_guard_audit_counts_every_sql_call(spark):
     refused = {r["refusal"] for r in audit.where("NOT accepted").collect()}
     assert {"multiple_statements", "not_a_query"} <= refused
     assert audit.where("accepted AND NOT prefix_rule_accepts").count() == 0
+
+
+def test_manifest_resolves_variables_and_loads_inline_rows(spark):
+    folder = tempfile.mkdtemp(prefix="manifest-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS shop_manifest LOCATION '{folder}/db'")
+    users = _write_lines(folder, "users", [
+        json.dumps({"user_id": "U1", "name": "N", "email": "a@b.example", "signup_date": "2024-01-01"})])
+    manifest = {"dataset": "${SHOP_DB}",
+                "tables": {"shop_users": {"file": "${DATA}/users.json"},
+                           "shop_products": {"rows": [{"product_id": "P1", "name": "Lamp", "category": "Home",
+                                                       "price": 9.5, "stock": 3}]}}}
+    report = ndjson.load_manifest(spark, manifest, {"SHOP_DB": "shop_manifest", "DATA": folder})
+    assert {r["table_name"]: r["rows_loaded"] for r in report.collect()} == {"shop_users": 1, "shop_products": 1}
+    assert users.endswith("users.json")
+    with pytest.raises(KeyError):
+        ndjson.load_manifest(spark, manifest, {"DATA": folder})
