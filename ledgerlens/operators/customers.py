@@ -1,8 +1,9 @@
 """Customer lookup, activity and balances, and the session identity-verification log.
 
 Verification is a fold over each session's lookups in ``seq`` order. It is
-computed here with window functions over runs of equal ids (see
-``session_verification``), never by gathering a session into one array.
+computed from runs of equal ids with running totals over the table sorted by
+(session, seq) (see ``session_verification``), never by gathering a session
+into one array or one task.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import MONEY, iso_date, money
+from ledgerlens.functions.ranking import global_row_number, running_totals
 
 
 def _strip(col):
@@ -94,41 +96,58 @@ def session_verification(lookup_events: DataFrame) -> DataFrame:
     Consecutive lookups of the same id form a run. A run entered unverified
     ends verified iff its id exists; a run entered verified starts with a reset
     and ends verified iff its id exists and it has at least two lookups. So an
-    existing single-lookup run toggles the state, and every other run fixes it;
-    the state entering each run is the last fixed value XOR the parity of the
-    toggles since then. Only window functions over (session, seq) are used.
+    existing single-lookup run toggles the state and every other run fixes it:
+    the state after a run is the last fixed value in its session (unverified at
+    the session start) flipped once per toggle since then.
+
+    Everything is computed with running totals over the table sorted by
+    (session, seq) and equi-joins on unique row or run numbers, so a session
+    holding a large share of all lookups is spread over many tasks.
     """
-    by_seq = Window.partitionBy("session_id").orderBy("seq")
-    ev = (lookup_events
-          .withColumn("new_run", F.coalesce(F.lag("lookup_id").over(by_seq) != F.col("lookup_id"),
-                                            F.lit(True)).cast("int"))
-          .withColumn("run_no", F.sum("new_run").over(by_seq.rowsBetween(Window.unboundedPreceding, 0))))
-    runs = (ev.groupBy("session_id", "run_no")
-            .agg(F.count(F.lit(1)).alias("run_len"), F.first("exists").alias("exists")))
-    by_run = Window.partitionBy("session_id").orderBy("run_no")
-    upto = by_run.rowsBetween(Window.unboundedPreceding, 0)
-    toggle = F.col("exists") & (F.col("run_len") == 1)
-    fixed_value = F.when(~toggle, F.col("exists") & (F.col("run_len") >= 2))
-    runs = (runs.withColumn("toggles", F.sum(toggle.cast("int")).over(upto))
-            .withColumn("fixed_at", F.when(~toggle, F.col("toggles")))
-            .withColumn("fixed_value", fixed_value)
-            .withColumn("base_value", F.last("fixed_value", ignorenulls=True).over(upto))
-            .withColumn("base_toggles", F.last("fixed_at", ignorenulls=True).over(upto)))
-    parity = ((F.col("toggles") - F.coalesce(F.col("base_toggles"), F.lit(0))) % 2) == 1
-    exit_state = F.coalesce(F.col("base_value"), F.lit(False)) != parity
-    runs = (runs.withColumn("exit_verified", exit_state)
-            .withColumn("entry_verified", F.coalesce(F.lag("exit_verified").over(by_run), F.lit(False)))
-            .select("session_id", "run_no", "entry_verified"))
-    pos = F.row_number().over(Window.partitionBy("session_id", "run_no").orderBy("seq")) - 1
-    rows = ev.join(runs, ["session_id", "run_no"]).withColumn("pos", pos)
-    entry, exists, p = F.col("entry_verified"), F.col("exists"), F.col("pos")
-    outcome = (F.when(~entry, F.when(exists, F.when(p == 0, "verified").otherwise("unchanged"))
+    rows = global_row_number(lookup_events, [F.col("session_id").asc(), F.col("seq").asc()], "row_no")
+    prev = rows.select((F.col("row_no") + 1).alias("row_no"), F.col("session_id").alias("prev_session"),
+                       F.col("lookup_id").alias("prev_id"))
+    starts = (rows.join(prev, "row_no", "left")
+              .withColumn("new_session", F.coalesce(F.col("prev_session") != F.col("session_id"), F.lit(True)))
+              .withColumn("new_run", F.col("new_session") | (F.col("prev_id") != F.col("lookup_id"))))
+    numbered = running_totals(starts, [F.col("row_no")], sums={"run_id": F.col("new_run").cast("long")})
+    runs = (numbered.groupBy("run_id")
+            .agg(F.first("session_id").alias("session_id"), F.count(F.lit(1)).alias("run_len"),
+                 F.first("exists").alias("exists"), F.min("row_no").alias("first_row"),
+                 F.max(F.col("new_session").cast("int")).alias("session_start")))
+    toggle = (F.col("exists") & (F.col("run_len") == 1)).cast("long")
+    fixed = ~(F.col("exists") & (F.col("run_len") == 1))
+    fixed_value = (F.col("exists") & (F.col("run_len") >= 2)).cast("long")
+    scanned = running_totals(
+        runs.withColumn("toggle", toggle), [F.col("run_id")],
+        sums={"toggles_upto": F.col("toggle")},
+        maxes={"session_first": F.when(F.col("session_start") == 1, F.col("run_id")),
+               "fixed_code": F.when(fixed, F.col("run_id") * 2 + fixed_value)})
+    # Toggles counted before the session start and up to the latest fixed run;
+    # both counts only grow along the order, so a running maximum finds them.
+    anchors = running_totals(
+        scanned, [F.col("run_id")],
+        maxes={"toggles_at_session": F.when(F.col("session_start") == 1, F.col("toggles_upto") - F.col("toggle")),
+               "toggles_at_fixed": F.when(fixed, F.col("toggles_upto"))})
+    has_base = F.coalesce(F.floor(F.col("fixed_code") / 2) >= F.col("session_first"), F.lit(False))
+    base_value = F.when(has_base, F.col("fixed_code") % 2 == 1).otherwise(F.lit(False))
+    since = F.col("toggles_upto") - F.when(has_base, F.col("toggles_at_fixed")).otherwise(F.col("toggles_at_session"))
+    exits = anchors.select("run_id", "session_start", "first_row", "exists",
+                           (base_value != (since % 2 == 1)).alias("exit_verified"))
+    entry = exits.select((F.col("run_id") + 1).alias("run_id"), F.col("exit_verified").alias("prev_exit"))
+    run_state = (exits.join(entry, "run_id", "left")
+                 .select("run_id", "first_row",
+                         (F.coalesce(F.col("prev_exit"), F.lit(False)) & (F.col("session_start") == 0))
+                         .alias("entry_verified")))
+    joined = numbered.join(run_state, "run_id").withColumn("pos", F.col("row_no") - F.col("first_row"))
+    entry_v, exists, p = F.col("entry_verified"), F.col("exists"), F.col("pos")
+    outcome = (F.when(~entry_v, F.when(exists, F.when(p == 0, "verified").otherwise("unchanged"))
                       .otherwise("not_found"))
                .when(p == 0, "reset")
                .when(exists, F.when(p == 1, "verified").otherwise("unchanged"))
                .otherwise("not_found"))
     verified = F.col("outcome").isin("verified", "unchanged")
-    return (rows.withColumn("outcome", outcome)
+    return (joined.withColumn("outcome", outcome)
             .select("session_id", "seq", "lookup_id", "outcome", verified.alias("verified"),
                     F.when(verified, F.col("lookup_id")).alias("verified_customer_id")))
 
@@ -136,27 +155,36 @@ def session_verification(lookup_events: DataFrame) -> DataFrame:
 def access_audit(session_events: DataFrame, verification: DataFrame) -> DataFrame:
     """Each personal-data request with its effective customer and the gate's outcome.
 
-    An as-of join expressed as a union and a ``last(ignorenulls)`` window: the
-    state at a request is that after the session's latest earlier lookup.
+    An as-of join: the state at a request is that after the session's latest
+    earlier lookup. Requests and lookup states are numbered in one (session,
+    seq) order; a running maximum finds each row's latest lookup and session
+    start, and the lookup's state is fetched by an equi-join on its number.
     """
     req = (session_events.where(F.col("kind") == "request")
            .select("session_id", "seq", F.coalesce(F.col("customer_id"), F.lit("")).alias("requested_id"))
            .dropDuplicates(["session_id", "seq"])
-           .select("session_id", "seq", "requested_id", F.lit(True).alias("is_request"),
-                   F.lit(None).cast("struct<v:boolean,id:string>").alias("state")))
-    states = verification.select("session_id", "seq", F.lit(None).cast("string").alias("requested_id"),
-                                 F.lit(False).alias("is_request"),
-                                 F.struct(F.col("verified").alias("v"),
-                                          F.col("verified_customer_id").alias("id")).alias("state"))
-    w = (Window.partitionBy("session_id").orderBy("seq")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    timeline = req.unionByName(states).withColumn("at", F.last("state", ignorenulls=True).over(w))
-    verified = F.coalesce(F.col("at.v"), F.lit(False))
-    vid = F.col("at.id")
+           .select("session_id", "seq", "requested_id", F.lit(True).alias("is_request")))
+    looks = verification.select("session_id", "seq", F.lit(None).cast("string").alias("requested_id"),
+                                F.lit(False).alias("is_request"))
+    rows = global_row_number(req.unionByName(looks), [F.col("session_id").asc(), F.col("seq").asc()], "row_no")
+    prev = rows.select((F.col("row_no") + 1).alias("row_no"), F.col("session_id").alias("prev_session"))
+    marked = (rows.join(prev, "row_no", "left")
+              .withColumn("new_session", F.coalesce(F.col("prev_session") != F.col("session_id"), F.lit(True))))
+    scanned = running_totals(marked, [F.col("row_no")],
+                             maxes={"session_row": F.when(F.col("new_session"), F.col("row_no")),
+                                    "lookup_row": F.when(~F.col("is_request"), F.col("row_no"))})
+    states = (rows.where(~F.col("is_request"))
+              .join(verification.select("session_id", "seq", "verified", "verified_customer_id"),
+                    ["session_id", "seq"])
+              .select(F.col("row_no").alias("lookup_row"), "verified", "verified_customer_id"))
+    at = (scanned.where("is_request")
+          .withColumn("lookup_row", F.when(F.col("lookup_row") >= F.col("session_row"), F.col("lookup_row")))
+          .join(states, "lookup_row", "left"))
+    verified = F.coalesce(F.col("verified"), F.lit(False))
+    vid = F.col("verified_customer_id")
     effective = F.when(F.col("requested_id") != "", F.col("requested_id")).otherwise(vid)
     outcome = (F.when(effective.isNull(), "no_id").when(~verified, "not_verified").otherwise("allowed"))
-    return (timeline.where("is_request")
-            .select("session_id", "seq", "requested_id", effective.alias("effective_id"),
-                    outcome.alias("outcome"),
-                    ((outcome == "allowed") & (F.col("requested_id") != "")
-                     & (F.col("requested_id") != F.coalesce(vid, F.lit("")))).alias("id_mismatch")))
+    return at.select("session_id", "seq", "requested_id", effective.alias("effective_id"),
+                     outcome.alias("outcome"),
+                     ((outcome == "allowed") & (F.col("requested_id") != "")
+                      & (F.col("requested_id") != F.coalesce(vid, F.lit("")))).alias("id_mismatch"))
