@@ -1,4 +1,4 @@
-"""Each query with reference SQL beside its code equals that SQL run by DuckDB."""
+"""Each query with a DuckDB SQL statement beside its code returns what that statement returns."""
 
 from __future__ import annotations
 
@@ -42,6 +42,6 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf001, duck, name):
+def test_matches_duckdb_sql(spark, sf001, duck, name):
     df = _job(name)(spark, sf001)
     assert_same_rows(df, duck, (SQL_DIR / f"{name}.sql").read_text())
