@@ -65,12 +65,19 @@ def search_questions(session_events: DataFrame) -> DataFrame:
             .dropDuplicates(["session_id", "seq"]))
 
 
-def bm25_passage_scores(passages: DataFrame, questions: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+def question_ids(questions: DataFrame) -> DataFrame:
+    """Distinct question texts with a numeric id, checkpointed so the ids are fixed."""
+    return (questions.select("query_text").distinct()
+            .withColumn("qid", F.monotonically_increasing_id()).checkpoint())
+
+
+def bm25_passage_scores(passages: DataFrame, texts: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
     """BM25 score of every passage sharing a token with a question text (score > 0 only).
 
-    Scored once per distinct question text. Each (token, passage) weight is
-    computed once in the postings table; a question's passage score is the sum
-    of the weights of its distinct tokens, rounded to ``SCORE_DIGITS`` places.
+    ``texts`` holds the distinct question texts with their numeric ``qid``
+    (``question_ids``). Each (token, passage) weight is computed once in the
+    postings table; a text's passage score is the sum of the weights of its
+    distinct tokens, rounded to ``SCORE_DIGITS`` places.
     """
     ptoks = passages.select("page_id", "passage_no", tokens(F.col("text")).alias("toks"))
     lengths = ptoks.select("page_id", "passage_no", F.size("toks").alias("dl"))
@@ -85,10 +92,9 @@ def bm25_passage_scores(passages: DataFrame, questions: DataFrame, k1: float = K
     postings = (tf.join(lengths, ["page_id", "passage_no"]).join(idf, "token")
                 .select("token", "page_id", "passage_no",
                         (F.col("idf") * F.col("tf") * (k1 + 1) / norm).alias("w")))
-    qtoks = (questions.select("query_text").distinct()
-             .select("query_text", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("token")))
+    qtoks = texts.select("qid", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("token"))
     return (qtoks.join(postings, "token")
-            .groupBy("query_text", "page_id", "passage_no").agg(F.round(F.sum("w"), SCORE_DIGITS).alias("score"))
+            .groupBy("qid", "page_id", "passage_no").agg(F.round(F.sum("w"), SCORE_DIGITS).alias("score"))
             .where(F.col("score") > 0))
 
 
@@ -96,25 +102,28 @@ def search_passages(passages: DataFrame, questions: DataFrame, k: int = 10, segm
     """Per question: the k best pages (page score = best passage score), each with up to
     ``segments`` matching passages by score.
 
-    Pages are ranked from a per-page maximum (a hash aggregate); passages are
-    ordered only within the k pages kept, so the per-page sort touches a small
-    fraction of the scored passages.
+    Each distinct question text is scored once, under a numeric id. The
+    passage scores are checkpointed, then pages are ranked from a per-page
+    maximum (a hash aggregate) and passages are ordered only within the k pages
+    kept, so the per-page sort touches a small fraction of the scored passages.
     """
-    scored = bm25_passage_scores(passages, questions)
-    pages = scored.groupBy("query_text", "page_id").agg(F.max("score").alias("score"))
-    page_w = Window.partitionBy("query_text").orderBy(F.col("score").desc(), F.col("page_id").asc())
+    texts = question_ids(questions)
+    scored = bm25_passage_scores(passages, texts).checkpoint()
+    pages = scored.groupBy("qid", "page_id").agg(F.max("score").alias("score"))
+    page_w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("page_id").asc())
     top = pages.withColumn("rank", F.row_number().over(page_w)).where(F.col("rank") <= k)
-    seg_w = Window.partitionBy("query_text", "page_id").orderBy(F.col("score").desc(), "passage_no")
-    segs = (scored.join(top.select("query_text", "page_id"), ["query_text", "page_id"], "left_semi")
+    seg_w = Window.partitionBy("qid", "page_id").orderBy(F.col("score").desc(), "passage_no")
+    segs = (scored.join(top.select("qid", "page_id"), ["qid", "page_id"], "left_semi")
             .withColumn("r", F.row_number().over(seg_w)).where(F.col("r") <= segments)
             .join(passages.select("page_id", "passage_no", "text"), ["page_id", "passage_no"])
-            .groupBy("query_text", "page_id")
+            .groupBy("qid", "page_id")
             .agg(F.array_sort(F.collect_list(F.struct("r", "text"))).alias("_segs")))
     urls = passages.select("page_id", "url").distinct()
-    per_text = (top.join(segs, ["query_text", "page_id"]).join(urls, "page_id")
-                .select("query_text", F.col("rank").cast("int").alias("rank"), "page_id", "url", "score",
+    per_text = (top.join(segs, ["qid", "page_id"]).join(urls, "page_id")
+                .select("qid", F.col("rank").cast("int").alias("rank"), "page_id", "url", "score",
                         F.transform("_segs", lambda s: s["text"]).alias("segments")))
-    return (questions.select("session_id", "seq", "query_text").join(per_text, "query_text")
+    return (questions.select("session_id", "seq", "query_text").join(texts, "query_text")
+            .join(per_text, "qid")
             .select("session_id", "seq", "rank", "page_id", "url", "score", "segments"))
 
 
