@@ -166,18 +166,17 @@ def spending_habits_for_user(spark: SparkSession, folder: str, as_of=DEFAULT_AS_
     led, acc = t.ledger_entries, t.accounts
     summary = sp.customer_spending_summary(led, acc, as_of)
 
-    def nest(df: DataFrame, name: str, order: str) -> DataFrame:
+    def nest(df: DataFrame, name: str) -> DataFrame:
         cols = [c for c in df.columns if c != "customer_id"]
         return (df.groupBy("customer_id")
                 .agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
                 .select("customer_id", name))
 
-    top = nest(sp.customer_top_categories(led, acc, as_of), "top_categories", "rank")
+    top = nest(sp.customer_top_categories(led, acc, as_of), "top_categories")
     mom = nest(sp.month_on_month(led, acc, as_of).select(
-        "customer_id", "category", "current_spend", "prior_spend", "change_pct", "trend"),
-        "month_on_month", "category")
-    anomalies = nest(sp.spending_anomalies(led, acc, as_of), "anomalies", "rank")
-    recent = nest(sp.recent_expenses(led, acc, as_of), "recent_expenses", "rank")
+        "customer_id", "category", "current_spend", "prior_spend", "change_pct", "trend"), "month_on_month")
+    anomalies = nest(sp.spending_anomalies(led, acc, as_of), "anomalies")
+    recent = nest(sp.recent_expenses(led, acc, as_of), "recent_expenses")
     return (summary.join(top, "customer_id", "left").join(mom, "customer_id", "left")
             .join(anomalies, "customer_id", "left").join(recent, "customer_id", "left"))
 
