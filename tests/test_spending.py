@@ -26,7 +26,7 @@ def first_match(text):
 
 def test_categoriser_keyword_order(spark):
     texts = ["current account fee", "pension income", "amazon prime", "AMAZON", "business supplies",
-             "Disney+ monthly", "disney plus", None, "  TESCO  "]
+             "Disney+ monthly", "disney plus", None, "  TESCO  ", "NETFLIX.COM"]
     df = spark.createDataFrame([(t,) for t in texts], "description string")
     got = {r["description"]: r["c"] for r in df.select("description",
                                                         sp.rule_category(F.col("description")).alias("c")).collect()}
@@ -38,6 +38,7 @@ def test_categoriser_keyword_order(spark):
     assert got["Disney+ monthly"] == "Entertainment"
     assert got[None] == "Other"
     assert got["  TESCO  "] == "Groceries"
+    assert got["NETFLIX.COM"] == "Transport"  # 'tfl' inside 'netflix' comes first
 
 
 def test_categoriser_matches_first_match_on_whole_ledger(spark):
@@ -91,3 +92,14 @@ def test_repeated_entries_each_count_and_top_k(spark):
     assert recent[0]["description"] == "e20" and recent[1]["description"] == "e20"
     top = rows(sp.customer_top_categories(led, acc, AS_OF))
     assert float(top[0]["spend"]) == sum(range(1, 21)) + 20
+
+
+def test_fill_missing_uses_rule_category_only_for_null_categories(spark):
+    led, acc = _ledger(spark, [entry("A1", "2024-12-10", -30.0, "Spotify premium", None),
+                               entry("A1", "2024-12-11", -20.0, "Netflix monthly", "Shopping"),
+                               entry("A1", "2024-12-12", -10.0, "unknown shop", None)])
+    plain = {r["category"]: float(r["spend"]) for r in rows(sp.customer_top_categories(led, acc, AS_OF))}
+    filled = {r["category"]: float(r["spend"])
+              for r in rows(sp.customer_top_categories(led, acc, AS_OF, fill_missing=True))}
+    assert plain == {"Other": 40.0, "Shopping": 20.0}
+    assert filled == {"Entertainment": 30.0, "Shopping": 20.0, "Other": 10.0}
