@@ -52,6 +52,7 @@ def test_run_sql_resolves_placeholders_and_refuses_writes(spark, tiny):
 
 
 def test_ndjson_keeps_text_and_fails_on_bad_lines(spark):
+    # All records in these files are made up for the test.
     folder = tempfile.mkdtemp(prefix="ndjson-test-")
     good = _write_lines(folder, "good", [
         json.dumps({"account_id": "A1", "description": "  Café  ", "amount": -1.5, "date": "31/12/2024",
@@ -94,6 +95,7 @@ def test_bank_reload_is_idempotent_and_bad_file_keeps_tables(spark, tiny):
 
 
 def test_shop_load_rejects_missing_fields_before_writing(spark):
+    # Users and products made up for the test.
     folder = tempfile.mkdtemp(prefix="shop-load-")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS shop_test LOCATION '{folder}/db'")
     users = _write_lines(folder, "users", [

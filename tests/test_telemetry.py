@@ -18,6 +18,7 @@ def test_percentiles_1_to_20_and_small_counts(spark):
 
 
 def test_unknown_model_default_price(spark):
+    # Model-call log rows made up for the test.
     logs = spark.createDataFrame(
         [(1, "s", "a", "  Publishers/Acme/Models/Mystery-9 ", "2024-10-01 00:00:00", "2024-10-01 00:00:01.5",
           1000, 200, ["hi", None, "there"], None),
