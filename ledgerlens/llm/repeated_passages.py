@@ -102,7 +102,7 @@ def _dealt(batches, column: str, splitters: np.ndarray, keys):
         numbers, parts = bucket[cuts].tolist(), [x.tobytes() for x in np.split(sent, cuts[1:])]
         known = [False] * len(parts)
         if len(settled):
-            numbers, parts, known = [*numbers, int(settled["lead"][0] % U(len(splitters) + 1))], [*parts, settled.tobytes()], [*known, True]
+            numbers, parts, known = [*numbers, int(settled["rest"].sum() % (len(splitters) + 1))], [*parts, settled.tobytes()], [*known, True]
         yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(known), pa.array(parts, pa.binary())],
                                          names=["bucket", "settled", "suffixes"])
 
