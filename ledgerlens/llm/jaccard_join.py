@@ -3,8 +3,8 @@
 The join is a grouped prefix join. All shingles have one common order, rare ones first,
 and two sets can only be similar enough if they share a shingle within a short prefix of
 that order. Sets with the same prefix and size form one group, so a shingle's list names
-each group once; group pairs are filtered by size, then expanded and their members
-verified on their full sets.
+each group once; group pairs are filtered by size and by what their prefixes have in common,
+then expanded and their members verified on their full sets.
 
 A large group of copies would still make a quadratic number of pairs. The result asks
 only who is connected, so each shingle's list is first compared with a few pivots of its
@@ -59,7 +59,7 @@ def _sets(words: int, percent: int, frequent, whole: bool):
             sizes = np.array([len(s) for s in sets], np.int64)
             lists = lambda parts: pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum([len(p) for p in parts])]), pa.int32()),
-                pa.array(np.concatenate([np.empty(0, U), *parts]).view(np.int64)))
+                pa.array((np.concatenate([np.empty(0, U), *parts]) ^ TOP).view(np.int64)))  # the same order as signed numbers
             prefixes = [s[: len(s) - (len(s) * percent + 99) // 100 + 1] if len(s) else s for s in sets]
             sums = [[int(f(s).sum(dtype=U).astype(np.int64)) for s in sets]
                     for f in (lambda s: s * s * U(0xD6E8FEB86659FD93), lambda s: (s ^ (s >> U(29))) * (s >> U(7)))]
@@ -71,13 +71,32 @@ def _sets(words: int, percent: int, frequent, whole: bool):
     return build
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The group pairs (g, p) that can still be similar enough, given their prefixes.
+
+    Up to the end of the shorter-reaching prefix all shared shingles are known; at most all
+    others of the smaller rest are shared as well.
+    """
+    side = lambda name, n, prefix: heads.select(F.col("g").alias(name), F.col("n").alias(n), F.col("prefix").alias(prefix))
+    both = pairs.join(side("p", "np", "xp"), "p").join(side("g", "ng", "xg"), "g")
+    end = F.least(F.element_at("xg", -1), F.element_at("xp", -1))
+    rest = lambda n, prefix: F.col(n) - F.size(F.filter(prefix, lambda x: x <= end))
+    common = F.size(F.array_intersect("xg", "xp")) + F.least(rest("ng", "xg"), rest("np", "xp"))
+    return both.where((100 + percent) * common >= percent * (F.col("ng") + F.col("np"))).select("g", "p")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, build, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
+    pairs = pairs.checkpoint()
+    if pairs.isEmpty():
+        return pairs
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
+    sets = docs.join(needed, "_row").select("_row", "text").mapInArrow(build, SET_TYPE).select("_row", "shingles").checkpoint()
     side = lambda name: sets.select(F.col("_row").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a").withColumn(
         "common", F.size(F.array_intersect("set_a", "set_b")))
     union = F.size("set_a") + F.size("set_b") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+    return both.where(100 * F.col("common") >= percent * union).select("a", "b").checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -112,21 +131,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     lists = lists.join(shared, "shingle").checkpoint()
     reach = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
-    crowded = members.groupBy("g").agg(F.count("*").alias("size")).where("size > 1").select("g")
-    in_lists = lists.select("g").distinct().unionByName(crowded).distinct()
-    needed = members.join(in_lists, "g", "left_semi").select("_row")
-    sets = (docs.join(needed, "_row").select("_row", "text")
-            .mapInArrow(_sets(words, percent, frequent, whole=True), SET_TYPE).select("_row", "shingles").checkpoint())
+    heads = members.where("_row = g").select("g", "n", "prefix")
+    whole_sets = _sets(words, percent, frequent, whole=True)
 
     order = lambda salt: F.struct(F.xxhash64("g", F.lit(salt)).alias("o"), F.col("g").alias("p"), F.col("n").alias("m"))
     pivots = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min(order(i)) for i in range(PIVOTS)])).alias("pivots"))
     near = (lists.join(pivots, "shingle").select("g", "n", F.explode("pivots").alias("v"))
             .select("g", "n", F.col("v.p").alias("p"), F.col("v.m").alias("m")).where(reach).where("g <> p")
             .select("g", "p").distinct())
+    near = _possible(near, heads, percent)
     stars = (members.select(F.col("_row").alias("a"), "g").join(near, "g").select("a", F.col("p").alias("b"))
              .unionByName(members.where("_row <> g").select(F.col("_row").alias("a"), F.col("g").alias("b"))))
-    links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                      sets, percent).checkpoint()
+    links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), docs, whole_sets, percent)
     joined = connected_components(links)
 
     cells = (members.select("_row", "g", "n").join(joined.withColumnRenamed("node", "_row"), "_row", "left")
@@ -136,14 +152,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
              .where("low < high").select("shingle"))
     spread = spread.join(open_, "shingle").select("shingle", "g", "n", "c")
     other = spread.select("shingle", F.col("g").alias("p"), F.col("n").alias("m"), F.col("c").alias("d"))
-    apart = spread.join(other, "shingle").where("c < d").where(reach).select("g", "c", "p", "d").distinct()
+    apart = spread.join(other, "shingle").where("c < d").where(reach).select("g", "c", "p", "d").distinct().checkpoint()
+    apart = apart.join(_possible(apart.select("g", "p").distinct(), heads, percent), ["g", "p"]).select("g", "c", "p", "d")
     inside = cells.select("g", "c").distinct()
     inside = (inside.join(inside.select("g", F.col("c").alias("d")), "g").where("c < d")
               .select("g", "c", F.col("g").alias("p"), "d"))
     left = cells.select(F.col("_row").alias("a"), "g", "c")
     right = cells.select(F.col("_row").alias("b"), F.col("g").alias("p"), F.col("c").alias("d"))
     rest = apart.unionByName(inside).distinct().join(left, ["g", "c"]).join(right, ["p", "d"]).select("a", "b")
-    more = _verified(rest.join(links, ["a", "b"], "left_anti"), sets, percent)
+    more = _verified(rest.join(links, ["a", "b"], "left_anti"), docs, whole_sets, percent)
 
     whole = connected_components(links.unionByName(more))
     classes = (filled.groupBy(*same).agg(F.min("_row").alias("node")).join(whole, "node", "left")
