@@ -9,7 +9,7 @@ then expanded and their members verified on their full sets.
 A large group of copies would still make a quadratic number of pairs. The result asks
 only who is connected, so each shingle's list is first compared with a few pivots of its
 own, which connects most of it; after that only pairs whose ends are not yet connected
-are compared, and all of those are.
+are compared, and all of those are that share enough of their prefixes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -71,18 +71,14 @@ def _sets(words: int, percent: int, frequent, whole: bool):
     return build
 
 
-def _possible(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
-    """The group pairs (g, p) that can still be similar enough, given their prefixes.
+def _possible(common: Column, percent: int) -> Column:
+    """Whether sets of n and m shingles can be similar enough when their prefixes have ``common`` ones in common.
 
-    Up to the end of the shorter-reaching prefix all shared shingles are known; at most all
-    others of the smaller rest are shared as well.
+    Up to the end of one of the prefixes all shared shingles are known; at most all others
+    of that set are shared as well.
     """
-    side = lambda name, n, prefix: heads.select(F.col("g").alias(name), F.col("n").alias(n), F.col("prefix").alias(prefix))
-    both = pairs.join(side("p", "np", "xp"), "p").join(side("g", "ng", "xg"), "g")
-    end = F.least(F.element_at("xg", -1), F.element_at("xp", -1))
-    rest = lambda n, prefix: F.col(n) - F.size(F.filter(prefix, lambda x: x <= end))
-    common = F.size(F.array_intersect("xg", "xp")) + F.least(rest("ng", "xg"), rest("np", "xp"))
-    return both.where((100 + percent) * common >= percent * (F.col("ng") + F.col("np"))).select("g", "p")
+    behind = F.expr(f"greatest(({percent} * n + 99) div 100, ({percent} * m + 99) div 100) - 1")
+    return (100 + percent) * (common + behind) >= percent * (F.col("n") + F.col("m"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, build, percent: int) -> DataFrame:
@@ -131,15 +127,13 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     lists = lists.join(shared, "shingle").checkpoint()
     reach = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
-    heads = members.where("_row = g").select("g", "n", "prefix")
     whole_sets = _sets(words, percent, frequent, whole=True)
 
     order = lambda salt: F.struct(F.xxhash64("g", F.lit(salt)).alias("o"), F.col("g").alias("p"), F.col("n").alias("m"))
     pivots = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min(order(i)) for i in range(PIVOTS)])).alias("pivots"))
     near = (lists.join(pivots, "shingle").select("g", "n", F.explode("pivots").alias("v"))
             .select("g", "n", F.col("v.p").alias("p"), F.col("v.m").alias("m")).where(reach).where("g <> p")
-            .select("g", "p").distinct())
-    near = _possible(near, heads, percent)
+            .groupBy("g", "n", "p", "m").agg(F.count("*").alias("common")).where(_possible(F.col("common"), percent)).select("g", "p"))
     stars = (members.select(F.col("_row").alias("a"), "g").join(near, "g").select("a", F.col("p").alias("b"))
              .unionByName(members.where("_row <> g").select(F.col("_row").alias("a"), F.col("g").alias("b"))))
     links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), docs, whole_sets, percent)
@@ -152,8 +146,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
              .where("low < high").select("shingle"))
     spread = spread.join(open_, "shingle").select("shingle", "g", "n", "c")
     other = spread.select("shingle", F.col("g").alias("p"), F.col("n").alias("m"), F.col("c").alias("d"))
-    apart = spread.join(other, "shingle").where("c < d").where(reach).select("g", "c", "p", "d").distinct().checkpoint()
-    apart = apart.join(_possible(apart.select("g", "p").distinct(), heads, percent), ["g", "p"]).select("g", "c", "p", "d")
+    apart = spread.join(other, "shingle").where("c < d").where(reach).groupBy("g", "n", "c", "p", "m", "d").agg(F.count("*").alias("common"))
+    apart = apart.where(_possible(F.col("common"), percent)).select("g", "c", "p", "d")
     inside = cells.select("g", "c").distinct()
     inside = (inside.join(inside.select("g", F.col("c").alias("d")), "g").where("c < d")
               .select("g", "c", F.col("g").alias("p"), "d"))
