@@ -11,6 +11,7 @@ those of new texts. The last part calibrates the trees' scores.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
@@ -24,6 +25,8 @@ from ledgerlens.llm.text import U, as_bytes, kept_rows, mix, numbered, slices, s
 LEARN_ROWS = 20_000  # labelled texts that are learned from, at most
 FOLDS = 5
 BUCKETS = 1 << 18
+BLOCKS = 64  # parts in which the counts of all buckets are added up
+TASKS = 8  # for the labelled texts, of which there are never more than LEARN_ROWS
 GRAM = 6
 WINDOW = 200  # words; a toxic passage shows in a long text too
 #: Words that address the reader, in the languages of the corpus.
@@ -71,8 +74,8 @@ def _seen(batches):
             own = counts[fold, label]
             own[np.unique(words[first[n] : first[n + 1]])] += 1
             own[BUCKETS + np.unique(grams[offsets[n] : max(offsets[n], offsets[n + 1] - GRAM + 1)])] += 1
-    fold, label, bucket = np.nonzero(counts)
-    yield pa.RecordBatch.from_pydict({"fold": fold, "label": label, "bucket": bucket, "n": counts[fold, label, bucket].astype(np.int64)})
+    blocks = np.split(counts, BLOCKS, axis=2)
+    yield pa.RecordBatch.from_pydict({"block": pa.array(range(BLOCKS), pa.int32()), "counts": [b.tobytes() for b in blocks]})
 
 
 def lexicons(labelled: DataFrame) -> np.ndarray:
@@ -83,16 +86,19 @@ def lexicons(labelled: DataFrame) -> np.ndarray:
     texts = labelled.groupBy("fold", "label").agg(F.count("*").alias("n")).toPandas()
     total = np.zeros((FOLDS, 2))
     total[texts["fold"], texts["label"]] = texts["n"]
-    seen = (labelled.select("text", "label", "fold").mapInArrow(_seen, "fold long, label long, bucket long, n long")
-            .groupBy("fold", "label", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros((FOLDS, 2, 2 * BUCKETS), np.float32)
-    counts[seen["fold"], seen["label"], seen["bucket"]] = seen["n"]
-    rows = []
-    for fold in range(FOLDS + 1):
-        others = [f for f in range(FOLDS) if f != fold]
-        share = (total[others, 1].sum() + 1) / (total[others, 0].sum() + 1)
-        rows.append(np.log((counts[others, 1].sum(0) + share) / (counts[others, 0].sum(0) + 1) / share))
-    return np.stack(rows).astype(np.float32)
+
+    def weigh(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = sum(np.frombuffer(x, np.int32).astype(np.float32) for x in rows["counts"]).reshape(FOLDS, 2, -1)
+        weights = []
+        for fold in range(FOLDS + 1):
+            others = [f for f in range(FOLDS) if f != fold]
+            share = (total[others, 1].sum() + 1) / (total[others, 0].sum() + 1)
+            weights.append(np.log((counts[others, 1].sum(0) + share) / (counts[others, 0].sum(0) + 1) / share))
+        return pd.DataFrame({"block": rows["block"][:1], "weights": [np.stack(weights).astype(np.float32).tobytes()]})
+
+    blocks = (labelled.select("text", "label", "fold").mapInArrow(_seen, "block int, counts binary")
+              .groupBy("block").applyInPandas(weigh, "block int, weights binary").orderBy("block").collect())
+    return np.concatenate([np.frombuffer(b["weights"], np.float32).reshape(FOLDS + 1, -1) for b in blocks], axis=1)
 
 
 def _features(weights: np.ndarray, column: pa.Array) -> np.ndarray:
@@ -168,7 +174,7 @@ class ToxicityModel:
         share = min(1.0, LEARN_ROWS / max(rows.count(), 1))
         rows = (rows.where(F.pmod(F.shiftright(F.xxhash64("text"), 20), F.lit(1 << 20)) < int(share * (1 << 20)))
                 .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
-                .withColumn("id", F.lit(0).cast("long")).checkpoint())
+                .withColumn("id", F.lit(0).cast("long")).repartition(TASKS).checkpoint())
         self.weights = lexicons(rows)
         every = with_features(rows, self.weights).coalesce(4).checkpoint()
         seen, held = every.where(F.col("fold") < FOLDS - 1), every.where(F.col("fold") == FOLDS - 1)
