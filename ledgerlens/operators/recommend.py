@@ -1,9 +1,8 @@
 """Product recommendation: recommender features, eligibility gates, scores and top five.
 
 Every customer is paired with every catalogue product. The catalogue is a
-small dimension (one row per product the bank sells); it is broadcast to the
-customer side only after its row count has been checked against a bound, and
-otherwise paired through an ordinary (shuffled) join.
+small dimension (one row per product the bank sells); Spark picks the side to
+broadcast from the sizes it measures.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from ledgerlens.operators.profile import (
     ESTABLISHED, FAMILY, PRE_RETIRE, RETIRED, STUDENT, YOUNG_PRO, annual_income,
 )
 
-CATALOGUE_BROADCAST_MAX_ROWS = 100_000
-
 ACCOUNT_TYPES = ["current_account", "mortgage", "help_to_save", "insurance"]
 ISA_TYPES = ["cash_isa", "stocks_isa", "lifetime_isa", "junior_isa"]
 SAVINGS_TYPES = ["fixed_bond", "easy_access_savings", "regular_saver"]
@@ -46,11 +43,6 @@ def recommendation_features(features: DataFrame) -> DataFrame:
                            "holdings")
 
 
-def _catalogue_side(products: DataFrame) -> DataFrame:
-    n = products.count()
-    return F.broadcast(products) if n <= CATALOGUE_BROADCAST_MAX_ROWS else products
-
-
 def _aliases() -> Column:
     pairs = []
     for ptype, aliases in PRODUCT_ALIASES.items():
@@ -63,7 +55,7 @@ def eligibility(rec: DataFrame, products: DataFrame) -> DataFrame:
     """Every (customer, product) pair with held, age_ok, current_ok and the refusal."""
     cat = products.select(F.col("product_id"), F.col("name").alias("product_name"), "product_type",
                           "min_age", "max_age", "requires_current_account", "min_balance")
-    pairs = rec.join(_catalogue_side(cat), F.lit(True), "inner")
+    pairs = rec.join(cat, F.lit(True), "inner")
     aliases = _aliases()
     held = F.coalesce(F.exists("holdings", lambda h: F.exists(aliases, lambda a: h.contains(a))),
                       F.lit(False))
@@ -158,7 +150,7 @@ def recommend_products(pairs: DataFrame, products: DataFrame, k: int = 5) -> Dat
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     details = products.select("product_id", "name", "product_type", "interest_rate", "monthly_fee",
                               "max_annual_deposit", "min_balance", "features")
-    return (top.join(_catalogue_side(details), "product_id")
+    return (top.join(details, "product_id")
             .select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "score", "name",
                     "product_type", "interest_rate", "monthly_fee", "max_annual_deposit", "min_balance",
                     "features"))

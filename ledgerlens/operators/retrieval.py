@@ -65,6 +65,12 @@ def search_questions(session_events: DataFrame) -> DataFrame:
             .dropDuplicates(["session_id", "seq"]))
 
 
+def question_vectors(session_events: DataFrame) -> DataFrame:
+    """Help-site questions with an embedding, whether or not their text was logged."""
+    return (session_events.where((F.col("kind") == "search") & F.col("query_vec").isNotNull())
+            .select("session_id", "seq", "query_vec").dropDuplicates(["session_id", "seq"]))
+
+
 def question_ids(questions: DataFrame) -> DataFrame:
     """Distinct question texts with a numeric id, checkpointed so the ids are fixed."""
     return (questions.select("query_text").distinct()
@@ -94,8 +100,8 @@ def bm25_passage_scores(passages: DataFrame, texts: DataFrame, k1: float = K1, b
                         (F.col("idf") * F.col("tf") * (k1 + 1) / norm).alias("w")))
     qtoks = texts.select("qid", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("token"))
     return (qtoks.join(postings, "token")
-            .groupBy("qid", "page_id", "passage_no").agg(F.round(F.sum("w"), SCORE_DIGITS).alias("score"))
-            .where(F.col("score") > 0))
+            .groupBy("qid", "page_id", "passage_no").agg(F.sum("w").alias("score")).where(F.col("score") > 0)
+            .withColumn("score", F.round("score", SCORE_DIGITS)))
 
 
 def search_passages(passages: DataFrame, questions: DataFrame, k: int = 10, segments: int = 10) -> DataFrame:

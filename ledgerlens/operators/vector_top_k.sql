@@ -1,7 +1,7 @@
 -- For every search question's embedding, the five most cosine-similar page embeddings (exact).
 WITH q AS (
   SELECT DISTINCT ON (session_id, seq) session_id, seq, query_vec FROM session_events
-  WHERE kind = 'search' AND query_text IS NOT NULL AND query_vec IS NOT NULL
+  WHERE kind = 'search' AND query_vec IS NOT NULL
 ), s AS (
   SELECT q.session_id, q.seq, p.page_id,
          list_dot_product(CAST(q.query_vec AS DOUBLE[]), CAST(p.embedding AS DOUBLE[]))

@@ -25,8 +25,7 @@ def search_passages(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_D
 
 def vector_top_k(spark: SparkSession, folder: str, k: int = 5, min_similarity: float | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.vector_top_k(rt.search_questions(t.session_events).where(F.col("query_vec").isNotNull()),
-                           t.site_pages, k, min_similarity)
+    return rt.vector_top_k(rt.question_vectors(t.session_events), t.site_pages, k, min_similarity)
 
 
 def grounding_context(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DOMAIN,
@@ -52,7 +51,7 @@ def product_search(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DO
     questions = rt.search_questions(t.session_events)
     hits = rt.search_passages(passages, questions)
     contexts = rt.grounding_context(questions, hits, default_url)
-    vec = (rt.vector_top_k(questions.where(F.col("query_vec").isNotNull()), t.site_pages)
+    vec = (rt.vector_top_k(rt.question_vectors(t.session_events), t.site_pages)
            .groupBy("session_id", "seq")
            .agg(F.array_sort(F.collect_list(F.struct("rank", "page_id"))).alias("_v"))
            .select("session_id", "seq", F.transform("_v", lambda s: s["page_id"]).alias("vector_pages")))

@@ -1,16 +1,18 @@
 """Ad-hoc read-only SQL over the bank and shop tables, behind a read-only guard.
 
-The guard works on the statement's text: comments and quoted literals are
-blanked out in one left-to-right pass, then the statement must be a single
-query (it starts with SELECT, WITH, VALUES or TABLE) and may contain no
-keyword that changes data or the catalogue. The same rules are available as
-Column expressions, so a whole log of statements can be audited as one job.
+A statement runs only if Spark's own parser reads it as a single query and it
+names no function that calls Java code. A log of statements is audited as one
+job by a rule on the text: comments and quoted literals are blanked out in one
+left-to-right pass, then the statement must be a single query (it starts with
+SELECT, WITH, VALUES or TABLE) without a keyword that changes data or the
+catalogue.
 """
 
 from __future__ import annotations
 
 import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,14 @@ from ledgerlens.sources.tables import BANK_TABLES, SHOP_TABLES, Tables
 
 # Quoted literals and comments, matched left to right so that a quote inside a
 # comment or a comment marker inside a string is read correctly.
-LEXEMES = r"(?s)'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`|--[^\n]*|/\*.*?\*/"
+# Possessive quantifiers keep the match of a very long literal from recursing.
+LEXEMES = (r"(?s)\b[rR]'[^']*+'|\b[rR]\"[^\"]*+\"|'[^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+'|\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\""
+           r"|`[^`]*+`|--[^\n]*+|/\*.*?\*/")
 QUERY_STARTS = ["select", "with", "values", "table"]
 WRITE_KEYWORDS = ["insert", "update", "delete", "drop", "truncate", "merge", "create", "alter", "grant",
                   "revoke", "load", "cache", "uncache", "refresh", "msck", "use", "set", "reset"]
 WRITE_PATTERN = r"(?i)\b(" + "|".join(WRITE_KEYWORDS) + r")\b"
+JAVA_CALLS = r"(?i)\b(?:(?:try_)?reflect|java_method)\b"
 FIRST_WORD = r"^\s*\(*\s*([A-Za-z]+)"
 # The ten verbs a bare prefix check refuses (a weaker rule, reported for comparison).
 PREFIX_VERBS = ["INSERT", "UPDATE", "DELETE", "DROP", "TRUNCATE", "MERGE", "CREATE", "ALTER", "GRANT", "REVOKE"]
@@ -59,7 +64,7 @@ def guard_reason_column(sql: Column | str) -> Column:
     """``guard_reason`` as a Column expression (NULL when the statement is accepted)."""
     sql = F.col(sql) if isinstance(sql, str) else sql
     body = F.regexp_replace(F.regexp_replace(sql, LEXEMES, " "), r";\s*$", "")
-    body = F.trim(body)
+    body = F.regexp_replace(body, r"^\s+|\s+$", "")
     first = F.lower(F.regexp_extract(body, FIRST_WORD, 1))
     return (F.when(sql.isNull() | (body == ""), "empty")
             .when(body.contains(";"), "multiple_statements")
@@ -69,7 +74,7 @@ def guard_reason_column(sql: Column | str) -> Column:
 
 def prefix_guard_refuses(sql: Column) -> Column:
     """The bare prefix rule: refuse only when the trimmed text starts with a write verb."""
-    upper = F.upper(F.trim(sql))
+    upper = F.upper(F.regexp_replace(sql, r"^\s+", ""))
     cond = F.lit(False)
     for verb in PREFIX_VERBS:
         cond = cond | upper.startswith(verb)
@@ -90,10 +95,14 @@ def resolve_placeholders(sql: str, bank_prefix: str = "", shop_prefix: str = "")
 
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run one read-only statement over the registered tables; refuse anything else."""
-    reason = guard_reason(sql)
-    if reason:
-        raise RefusedStatement(f"statement refused by the read-only guard: {reason}")
-    return spark.sql(resolve_placeholders(sql), args=args)
+    sql = resolve_placeholders(sql or "")
+    if re.search(JAVA_CALLS, sql):
+        raise RefusedStatement("statement refused by the read-only guard: it calls Java code")
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+    except ParseException as error:
+        raise RefusedStatement("statement refused by the read-only guard: not a single query") from error
+    return spark.sql(sql, args=args)
 
 
 def register_tables(spark: SparkSession, folder: str, names: list[str]) -> None:

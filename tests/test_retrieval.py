@@ -103,3 +103,10 @@ def test_grounding_context_shape(spark):
             assert r["context"].startswith("SOURCE: ")
             assert r["context"].count("\n\n---\n\n") == r["n_blocks"] - 1
             assert len(r["sources"]) == len(set(r["sources"]))
+
+
+def test_questions_with_a_vector_and_no_text_are_answered(spark):
+    events = spark.createDataFrame([("s", 1, "search", None, [1.0, 0.0]), ("s", 2, "search", "text only", None)],
+                                   "session_id string, seq long, kind string, query_text string, query_vec array<float>")
+    pages = spark.createDataFrame([(7, [1.0, 0.0]), (8, [0.0, 1.0])], "page_id long, embedding array<float>")
+    assert [(r.seq, r.page_id) for r in rt.vector_top_k(rt.question_vectors(events), pages, k=1).collect()] == [(1, 7)]

@@ -138,3 +138,17 @@ def test_manifest_resolves_variables_and_loads_inline_rows(spark):
     assert users.endswith("users.json")
     with pytest.raises(KeyError):
         ndjson.load_manifest(spark, manifest, {"DATA": folder})
+
+
+def test_run_sql_accepts_only_queries(spark):
+    assert adhoc.run_sql(spark, "SELECT 1 AS load").first()[0] == 1
+    hidden = r"WITH t AS (SELECT r'\' AS a) INSERT INTO victim SELECT a FROM t --'"
+    for refused in (hidden, "SELECT reflect('java.lang.Math', 'abs', -1)", "DROP TABLE victim", "", "SELECT 1; SELECT 2"):
+        with pytest.raises(adhoc.RefusedStatement):
+            adhoc.run_sql(spark, refused)
+    assert adhoc.guard_reason(hidden) is not None
+
+
+def test_guard_reads_very_long_literals(spark):
+    long = spark.range(1).selectExpr("concat(\"SELECT '\", repeat('x', 1000000), \"' AS a\") AS s")
+    assert long.select(adhoc.guard_reason_column("s").alias("r")).first()["r"] is None
