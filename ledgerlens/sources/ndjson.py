@@ -7,11 +7,13 @@ leaves every table as it was.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -33,11 +35,27 @@ def read_ndjson(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table's NDJSON file with its declared schema, failing fast on bad lines.
 
     A line that is not a JSON object, or whose value does not fit a declared
-    type, fails the job when the rows are read; no partial result is returned.
-    Unknown keys are ignored; absent keys read as NULL; text is kept as is.
+    type, fails the job whichever columns are used, a bare count included; no
+    partial result is returned. Unknown keys are ignored; absent keys read as
+    NULL; blank lines are skipped; text is kept as is.
     """
-    return (spark.read.schema(SCHEMAS[table]).option("mode", "FAILFAST")
-            .option("multiLine", "false").json(path))
+    rows = _records(spark.read.text(path), SCHEMAS[table])
+    sound = F.when(_is_bad(), F.raise_error(F.concat(F.lit(f"bad {table} record: "), F.substring("value", 1, 200)))
+                   .cast("boolean")).otherwise(True)
+    return rows.where(sound).select("record.*").drop(CORRUPT)
+
+
+def _records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text lines (``value``) with their parsed ``record``, which keeps a line that does not fit in CORRUPT."""
+    fields = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
+    return (lines.where(F.col("value").rlike(r"\S"))
+            .select("value", F.from_json("value", fields, options).alias("record")))
+
+
+def _is_bad() -> Column:
+    """Whether a line is no JSON object or holds a value of the wrong type."""
+    return F.col("record").isNull() | F.col(f"record.{CORRUPT}").isNotNull() | ~F.col("value").rlike(r"^\s*\{")
 
 
 def parsed_count(df: DataFrame) -> int:
@@ -82,58 +100,50 @@ def load_bank_dataset(spark: SparkSession, files: Mapping[str, str | None], data
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, status string")
 
 
-def _bad_records(df: DataFrame, table: str) -> DataFrame:
-    """Records with a NULL or absent required field, or a value of the wrong type."""
-    missing = F.lit(False)
-    for c in REQUIRED_COLUMNS[table]:
-        missing = missing | F.col(c).isNull()
-    if CORRUPT in df.columns:
-        missing = missing | F.col(CORRUPT).isNotNull()
-    return df.where(missing)
+def _as_line(row: Mapping) -> str:
+    """An inline row as a line of JSON, so that it meets the same checks as a file's."""
+    return json.dumps(dict(row), default=lambda v: float(v) if isinstance(v, Decimal) else str(v))
 
 
-def _read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT).json(path)).cache()
+def _checked(lines: DataFrame, table: str) -> DataFrame:
+    """Every record with ``bad``: a required field is NULL or absent, or a value has the wrong type."""
+    missing = _is_bad()
+    for c in REQUIRED_COLUMNS[table]:
+        missing = missing | F.col(f"record.{c}").isNull()
+    return _records(lines, SCHEMAS[table]).select("record.*", missing.alias("bad")).drop(CORRUPT)
 
 
 def load_shop_dataset(spark: SparkSession, database: str, files: Mapping[str, str] | None = None,
                       rows: Mapping[str, Sequence[dict]] | None = None) -> DataFrame:
     """Reload the shop tables from NDJSON files or inline rows, all fields required.
 
-    Each table comes from a file or from inline rows, never both. Every record
-    is checked before anything is written; any bad record fails the whole load
-    with a ``LoadError`` whose report names the first offending table and its
-    number of bad records. On success returns table_name, rows_loaded and
-    bad_records (0) per table.
+    Each table comes from a file or from inline rows, never both; inline dates
+    may be ISO text. Every record is checked before anything is written; any
+    bad record fails the whole load with a ``LoadError`` whose report names the
+    first offending table and its number of bad records. On success returns
+    table_name, rows_loaded and bad_records (0) per table.
     """
     files, rows = dict(files or {}), dict(rows or {})
     both = sorted(set(files) & set(rows))
     if both:
         raise ValueError(f"tables given both as a file and as inline rows: {both}")
-    frames: list[tuple[str, DataFrame]] = []
+    frames: list[tuple[str, DataFrame, int]] = []
     for name in SHOP_TABLES:
         if name in files:
-            df = _read_checked(spark, files[name], name)
+            lines = spark.read.text(files[name])
         elif name in rows:
-            df = spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[name].fieldNames()) for r in rows[name]],
-                                       SCHEMAS[name], verifySchema=True)
+            lines = spark.createDataFrame([(_as_line(r),) for r in rows[name]], "value string")
         else:
             continue
-        bad = _bad_records(df, name).count()
+        df = _checked(lines, name)
+        total, bad = df.agg(F.count(F.lit(1)), F.count_if("bad")).first()
         if bad:
-            raise LoadError(f"{bad} bad records in {name}; nothing was written",
-                            [(name, df.count(), bad)])
-        frames.append((name, df))
+            raise LoadError(f"{bad} bad records in {name}; nothing was written", [(name, total, bad)])
+        frames.append((name, df.drop("bad"), total))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    report = []
-    for name, df in frames:
-        clean = df.select(*SCHEMAS[name].fieldNames())
-        n = clean.count()
-        clean.write.mode("overwrite").saveAsTable(f"{database}.{name}")
-        report.append((name, n, 0))
-        df.unpersist()
+    for name, df, _ in frames:
+        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    report = [(name, total, 0) for name, _, total in frames]
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, bad_records bigint")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
@@ -63,11 +64,13 @@ def test_ndjson_keeps_text_and_fails_on_bad_lines(spark):
     assert len(got) == 3 and got[0]["description"] == "  Café  " and got[0]["date"] == "31/12/2024"
     assert got[2]["amount"] is None
     bad = _write_lines(folder, "bad", [json.dumps({"account_id": "A1", "amount": "lots"})])
-    with pytest.raises((PySparkException, Exception)):
-        ndjson.read_ndjson(spark, bad, "ledger_entries").collect()
-    not_object = _write_lines(folder, "arr", ["[1, 2]"])
-    with pytest.raises((PySparkException, Exception)):
-        ndjson.read_ndjson(spark, not_object, "ledger_entries").collect()
+    array = _write_lines(folder, "array", ['[{"account_id": "A1"}, {"account_id": "A2"}]'])
+    not_a_number = _write_lines(folder, "nan", ['{"account_id": "A1", "amount": "NaN"}'])
+    for path in (bad, array, not_a_number, _write_lines(folder, "null", ["null"])):
+        rows = ndjson.read_ndjson(spark, path, "ledger_entries")
+        for use in (rows.collect, rows.count, rows.select("account_id").collect):
+            with pytest.raises(PySparkException, match="bad ledger_entries record"):
+                use()
 
 
 def test_bank_reload_is_idempotent_and_bad_file_keeps_tables(spark, tiny):
@@ -116,6 +119,19 @@ def test_shop_load_rejects_missing_fields_before_writing(spark):
         ndjson.load_shop_dataset(spark, "shop_test", files={"shop_users": users}, rows={"shop_users": []})
 
 
+def test_shop_load_takes_inline_dates_as_text(spark):
+    # Users made up for the test.
+    folder = tempfile.mkdtemp(prefix="shop-inline-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS shop_inline LOCATION '{folder}/db'")
+    user = {"user_id": "U1", "name": "N", "email": "a@b.example", "signup_date": "2023-01-15"}
+    dated = dict(user, user_id="U2", signup_date=date(2023, 1, 16))
+    ndjson.load_shop_dataset(spark, "shop_inline", rows={"shop_users": [user, dated]})
+    assert {r["signup_date"] for r in spark.table("shop_inline.shop_users").collect()} == {date(2023, 1, 15), date(2023, 1, 16)}
+    with pytest.raises(ndjson.LoadError) as err:
+        ndjson.load_shop_dataset(spark, "shop_inline", rows={"shop_users": [user, dict(user, signup_date="soon")]})
+    assert err.value.report == [("shop_users", 2, 1)]
+
+
 def test_guard_audit_counts_every_sql_call(spark):
     folder = data_dir("sf0.01")
     audit = sources.sql_guard_audit(spark, folder)
