@@ -223,7 +223,11 @@ def life_events(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 def life_event_actions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    return le.life_event_actions(le.life_events(_entries_90d(t, as_of)), t.bank_products)
+    return le.life_event_actions(le.fired_events(_entries_90d(t, as_of)), t.bank_products)
+
+
+def life_event_evidence(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return le.life_event_evidence(_entries_90d(Tables(spark, folder), as_of))
 
 
 # --- recommendation ------------------------------------------------------------

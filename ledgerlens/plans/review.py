@@ -36,7 +36,7 @@ def build_full_review(t: Tables, features: DataFrame, as_of) -> DataFrame:
     """Assemble the review from a (materialised) feature frame and the raw tables."""
     profile = pf.customer_profile(features).select("customer_id", "life_stage", "premier_eligible")
     entries = fe.customer_transactions(t.ledger_entries, t.accounts, as_of, 90)
-    events = _ordered_values(le.life_events(entries), "event_no", "event", "events")
+    events = _ordered_values(le.fired_events(entries), "event_no", "event", "events")
     spend = sp.customer_spending_summary(t.ledger_entries, t.accounts, as_of)
     budget = wb.budget_score(t.customers, wb.budget_variance(t.budgets, t.accounts, t.ledger_entries, as_of))
     score = wb.wellbeing_score(wb.pillar_points(features, budget)).select(

@@ -87,3 +87,22 @@ def test_life_event_actions_name_catalogue_products(spark, tiny):
     for r in got:
         assert r["action_count"] in (3, 4, 5)
         assert len(r["product_names"]) == len(r["product_ids"])
+
+
+def test_evidence_rows_are_the_evidence_arrays(spark):
+    folder = data_dir("sf0.01")
+    events = bank.life_events(spark, folder).collect()
+    expected = {(r["customer_id"], r["event_no"], r["event"]): sorted(map(tuple, r["evidence"])) for r in events}
+    found = {}
+    for r in bank.life_event_evidence(spark, folder).collect():
+        found.setdefault((r["customer_id"], r["event_no"], r["event"]), []).append((r["entry_date"], r["description"], r["amount"]))
+    assert {k: sorted(v) for k, v in found.items()} == {k: v for k, v in expected.items() if v}
+
+
+def test_events_without_evidence_gather_no_entries(spark, tiny):
+    entries = bank.customer_transactions(spark, tiny)
+    fired = le.fired_events(entries)
+    plan = fired._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan
+    same = le.life_events(entries).drop("evidence")
+    assert fired.exceptAll(same).isEmpty() and same.exceptAll(fired).isEmpty()
