@@ -36,19 +36,22 @@ def customer_lookup(session_events: DataFrame, customers: DataFrame, normalise:
 def customer_activity(customers: DataFrame, accounts: DataFrame, ledger: DataFrame, k: int = 200) -> DataFrame:
     """Per customer: accounts with their ledger entries, the newest k rows.
 
-    The row limit is a per-customer top-k, so Spark keeps a partial top-k per
-    task before shuffling by customer.
+    A customer's newest k rows are among the newest k of each account, so the
+    ledger is cut to those before it meets the accounts. Spark keeps a partial
+    top-k per task ahead of either shuffle: however busy an account is, no task
+    sends more than k of its entries.
     """
+    newest = [F.col("entry_date").desc_nulls_last(), F.col("amount").asc_nulls_last(),
+              F.col("description").asc_nulls_last(), F.col("category").asc_nulls_last()]
     acc = (customers.select("customer_id")
            .join(accounts.select("account_id", "customer_id", "product_type",
                                  money("balance").alias("balance")), "customer_id"))
     led = ledger.select("account_id", iso_date("date").alias("entry_date"), "description",
-                        money("amount").alias("amount"), "category")
+                        money("amount").alias("amount"), "category").where(F.col("account_id").isNotNull())
+    led = (led.withColumn("_newest", F.row_number().over(Window.partitionBy("account_id").orderBy(*newest)))
+           .where(F.col("_newest") <= k).drop("_newest"))
     rows = acc.join(led, "account_id", "left")
-    w = Window.partitionBy("customer_id").orderBy(
-        F.col("entry_date").desc_nulls_last(), F.col("amount").asc_nulls_last(),
-        F.col("description").asc_nulls_last(), F.col("category").asc_nulls_last(),
-        F.col("account_id").asc_nulls_last())
+    w = Window.partitionBy("customer_id").orderBy(*newest, F.col("account_id").asc_nulls_last())
     return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("customer_id", F.col("rank").cast("int").alias("rank"), "account_id", "product_type",
                     "balance", "entry_date", "description", "amount", "category"))

@@ -60,12 +60,15 @@ def _preview(parts: Column) -> Column:
 
 
 def llm_call_records(llm_logs: DataFrame, previews: bool = True) -> DataFrame:
-    """One priced record per call: latency, tokens, cost and 500-character previews."""
-    return record_columns(llm_logs.dropDuplicates(["call_id"]), previews)
+    """One priced record per call: latency, tokens, cost and 500-character previews.
+
+    Previews are cut before repeated calls are dropped, so no whole prompt is shuffled.
+    """
+    return record_columns(llm_logs, previews).dropDuplicates(["call_id"])
 
 
 def record_columns(calls: DataFrame, previews: bool = True) -> DataFrame:
-    """Price and describe already de-duplicated calls (also used on streams)."""
+    """Price and describe calls row by row (also used on streams)."""
     _, pin, pout = _price_lookup(normalised_model(F.col("model")))
     tin = F.coalesce(F.col("input_tokens"), F.lit(0)).cast("bigint")
     tout = F.coalesce(F.col("output_tokens"), F.lit(0)).cast("bigint")

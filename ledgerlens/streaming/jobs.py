@@ -60,8 +60,7 @@ def ingest_llm_calls(spark: SparkSession, source: str, table: str, checkpoint: s
     the de-duplication state remembers every call_id seen, so late or
     re-delivered log rows are dropped whatever their timestamps.
     """
-    records = tm.record_columns(_stream(spark, source, "llm_call_logs", files_per_trigger)
-                                .dropDuplicates(["call_id"]))
+    records = tm.llm_call_records(_stream(spark, source, "llm_call_logs", files_per_trigger))
     writer = (records.writeStream.format("parquet").option("path", table)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
@@ -70,8 +69,7 @@ def ingest_llm_calls(spark: SparkSession, source: str, table: str, checkpoint: s
 def stream_session_totals(spark: SparkSession, source: str, updates: str, checkpoint: str,
                           files_per_trigger: int | None = None, available_now: bool = True):
     """Running calls, tokens, cost and latency per session as call logs stream in."""
-    calls = tm.record_columns(_stream(spark, source, "llm_call_logs", files_per_trigger)
-                              .dropDuplicates(["call_id"]), previews=False)
+    calls = tm.llm_call_records(_stream(spark, source, "llm_call_logs", files_per_trigger), previews=False)
     totals = (calls.groupBy("session_id")
               .agg(F.count(F.lit(1)).alias("calls"),
                    F.sum("input_tokens").alias("input_tokens"),
