@@ -14,6 +14,7 @@ are compared, and all of those are that share enough of their prefixes.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.text import U, kept_rows, numbered, shingle_hashes, slices
+from ledgerlens.session import checkpoint_root
 
 PIVOTS = 2
 FREQUENT = 50_000  # shingles moved to the end of the order; more or fewer change the speed only
@@ -71,6 +73,13 @@ def _sets(words: int, percent: int, frequent, whole: bool):
     return build
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared checkpoint folder: rows sorted by shingle take a fraction of a checkpoint's room."""
+    path = f"{checkpoint_root(df.sparkSession)}/shingle-lists-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _possible(common: Column, percent: int) -> Column:
     """Whether sets of n and m shingles can be similar enough when their prefixes have ``common`` ones in common.
 
@@ -124,7 +133,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     lists = members.where("_row = g").select("g", "n", F.explode("prefix").alias("shingle"))
     shared = lists.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
-    lists = lists.join(shared, "shingle").checkpoint()
+    lists = _stored(lists.join(shared, "shingle"))
     reach = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
     whole_sets = _sets(words, percent, frequent, whole=True)
