@@ -27,7 +27,7 @@ from ledgerlens.llm.text import U, kept_rows, numbered, shingle_hashes, slices
 PIVOTS = 2
 FREQUENT = 50_000  # shingles moved to the end of the order; more or fewer change the speed only
 TOP = U(1 << 63)
-SET_TYPE = "_row long, n long, sig_a long, sig_b long, prefix array<long>, shingles array<long>"
+MARKS = 1 << 26  # bits that mark the texts to verify (8 MB); where two share a bit, one is read in vain
 
 
 def _frequent_counts(words: int):
@@ -46,8 +46,14 @@ def _frequent_counts(words: int):
     return count
 
 
-def _sets(words: int, percent: int, frequent, whole: bool):
-    """Each text's distinct shingles in the common order, with the prefix that any similar set must meet."""
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum([len(p) for p in parts])]), pa.int32()),
+        pa.array(np.concatenate([np.empty(0, U), *parts]).view(np.int64)))
+
+
+def _prefixes(words: int, percent: int, frequent):
+    """The size and two sums of each text's set, and the prefix in the common order that any similar set must meet."""
     def build(batches):
         late = frequent.value
         for part in slices(batches, "text"):
@@ -57,20 +63,41 @@ def _sets(words: int, percent: int, frequent, whole: bool):
                 keys |= np.where(late[np.minimum(np.searchsorted(late, keys), len(late) - 1)] == keys, TOP, U(0))
             sets = [np.unique(keys[a:b]) for a, b in zip(at[:-1], at[1:])]
             sizes = np.array([len(s) for s in sets], np.int64)
-            lists = lambda parts: pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum([len(p) for p in parts])]), pa.int32()),
-                pa.array((np.concatenate([np.empty(0, U), *parts]) ^ TOP).view(np.int64)))  # the same order as signed numbers
-            prefixes = [s[: len(s) - (len(s) * percent + 99) // 100 + 1] if len(s) else s for s in sets]
+            cuts = [s[: len(s) - (len(s) * percent + 99) // 100 + 1] if len(s) else s for s in sets]
             sums = [[int(f(s).sum(dtype=U).astype(np.int64)) for s in sets]
                     for f in (lambda s: s * s * U(0xD6E8FEB86659FD93), lambda s: (s ^ (s >> U(29))) * (s >> U(7)))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("_row"), pa.array(sizes), *map(pa.array, sums),
-                 lists([] if whole else prefixes) if not whole else pa.nulls(len(sets), pa.list_(pa.int64())),
-                 lists(sets) if whole else pa.nulls(len(sets), pa.list_(pa.int64()))],
-                names=["_row", "n", "sig_a", "sig_b", "prefix", "shingles"])
+                [part.column("_row"), pa.array(sizes), *map(pa.array, sums), _lists([c ^ TOP for c in cuts])],  # the same order as signed numbers
+                names=["_row", "n", "sig_a", "sig_b", "prefix"])
     return build
 
 
+def _marked_sets(words: int, marks):
+    """The distinct shingles of each text whose ``place`` is marked."""
+    def build(batches):
+        bits = marks.value
+        place = lambda batch: batch.column("place").to_numpy()
+        found = (b.filter(pa.array((bits[place(b) >> 3] >> (place(b) & 7)) & 1 == 1)) for b in batches)
+        for part in slices(found, "text"):
+            hashes, at = shingle_hashes(part.column("text"), words)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("_row"), _lists([np.unique(hashes[a:b] >> U(1)) for a, b in zip(at[:-1], at[1:])])],
+                names=["_row", "shingles"])
+    return build
+
+
+def _sets_of(rows: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The whole sets of the texts in ``rows``, and of a few others; the texts are read where they lie, without a shuffle."""
+    place = F.pmod(F.xxhash64("_row"), F.lit(MARKS))
+    found = (rows.groupBy(F.bitmap_bucket_number(place + 1).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")).toPandas())
+    bits = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for bucket, part in zip(found["bucket"], found["bits"]):
+        bits[bucket - 1] = np.frombuffer(part, np.uint8)
+    marks = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+    return docs.select("_row", "text", place.alias("place")).mapInArrow(_marked_sets(words, marks), "_row long, shingles array<long>")
+
+
 def _possible(common: Column, percent: int) -> Column:
     """Whether sets of n and m shingles can be similar enough when their prefixes have ``common`` ones in common.
 
@@ -81,13 +108,12 @@ def _possible(common: Column, percent: int) -> Column:
     return (100 + percent) * (common + behind) >= percent * (F.col("n") + F.col("m"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, build, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = pairs.checkpoint()
     if pairs.isEmpty():
         return pairs
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
-    sets = docs.join(needed, "_row").select("_row", "text").mapInArrow(build, SET_TYPE).select("_row", "shingles").checkpoint()
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("_row")), docs, words).checkpoint()
     side = lambda name: sets.select(F.col("_row").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a").withColumn(
         "common", F.size(F.array_intersect("set_a", "set_b")))
@@ -113,7 +139,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
               .groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas())
     frequent = spark.sparkContext.broadcast(np.sort(counts["key"].to_numpy(np.int64).astype(U)))
 
-    rows = texts.mapInArrow(_sets(words, percent, frequent, whole=False), SET_TYPE).drop("shingles").checkpoint()
+    rows = texts.mapInArrow(_prefixes(words, percent, frequent),
+                            "_row long, n long, sig_a long, sig_b long, prefix array<long>").checkpoint()
     same = ["n", "sig_a", "sig_b"]
     filled = rows.where("n > 0")
     members = (filled.groupBy(*same).agg(F.min("_row").alias("_row"))
@@ -127,8 +154,6 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     lists = lists.join(shared, "shingle").checkpoint()
     reach = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
-    whole_sets = _sets(words, percent, frequent, whole=True)
-
     order = lambda salt: F.struct(F.xxhash64("g", F.lit(salt)).alias("o"), F.col("g").alias("p"), F.col("n").alias("m"))
     pivots = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min(order(i)) for i in range(PIVOTS)])).alias("pivots"))
     near = (lists.join(pivots, "shingle").select("g", "n", F.explode("pivots").alias("v"))
@@ -136,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
             .groupBy("g", "n", "p", "m").agg(F.count("*").alias("common")).where(_possible(F.col("common"), percent)).select("g", "p"))
     stars = (members.select(F.col("_row").alias("a"), "g").join(near, "g").select("a", F.col("p").alias("b"))
              .unionByName(members.where("_row <> g").select(F.col("_row").alias("a"), F.col("g").alias("b"))))
-    links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), docs, whole_sets, percent)
+    links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), docs, words, percent)
     joined = connected_components(links)
 
     cells = (members.select("_row", "g", "n").join(joined.withColumnRenamed("node", "_row"), "_row", "left")
@@ -154,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     left = cells.select(F.col("_row").alias("a"), "g", "c")
     right = cells.select(F.col("_row").alias("b"), F.col("g").alias("p"), F.col("c").alias("d"))
     rest = apart.unionByName(inside).distinct().join(left, ["g", "c"]).join(right, ["p", "d"]).select("a", "b")
-    more = _verified(rest.join(links, ["a", "b"], "left_anti"), docs, whole_sets, percent)
+    more = _verified(rest.join(links, ["a", "b"], "left_anti"), docs, words, percent)
 
     whole = connected_components(links.unionByName(more))
     classes = (filled.groupBy(*same).agg(F.min("_row").alias("node")).join(whole, "node", "left")
