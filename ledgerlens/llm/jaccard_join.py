@@ -27,7 +27,8 @@ from ledgerlens.llm.text import U, kept_rows, numbered, shingle_hashes, slices
 PIVOTS = 2
 FREQUENT = 50_000  # shingles moved to the end of the order; more or fewer change the speed only
 TOP = U(1 << 63)
-MARKS = 1 << 26  # bits that mark the texts to verify (8 MB); where two share a bit, one is read in vain
+PARITIES = 512
+MARKS = 1 << 25  # bits that mark the texts to verify (4 MB); where two share a bit, one is read in vain
 
 
 def _frequent_counts(words: int):
@@ -46,6 +47,21 @@ def _frequent_counts(words: int):
     return count
 
 
+def _frequent(texts: DataFrame, words: int) -> np.ndarray:
+    """The most frequent shingles, at most FREQUENT, in order; those of about the same count are all in or all out."""
+    step = F.floor(8 * F.log2("n"))
+    counts = (texts.select("text").mapInArrow(_frequent_counts(words), "key long, n long")
+              .groupBy("key").agg(F.sum("n").alias("n")).select("key", step.alias("step")).checkpoint())
+    total, least = 0, None
+    for found, n in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        total += n
+        if total > FREQUENT:
+            break
+        least = found
+    keys = [] if least is None else [key for key, in counts.where(F.col("step") >= least).select("key").collect()]
+    return np.sort(np.array(keys, np.int64).astype(U))
+
+
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum([len(p) for p in parts])]), pa.int32()),
@@ -53,7 +69,10 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def _prefixes(words: int, percent: int, frequent):
-    """The size and two sums of each text's set, and the prefix in the common order that any similar set must meet."""
+    """The size and two sums of each text's set, and the prefix in the common order that any similar set must meet.
+
+    ``parity`` has a bit for each 512th of all shingles: whether the set holds an odd number of them.
+    """
     def build(batches):
         late = frequent.value
         for part in slices(batches, "text"):
@@ -66,9 +85,11 @@ def _prefixes(words: int, percent: int, frequent):
             cuts = [s[: len(s) - (len(s) * percent + 99) // 100 + 1] if len(s) else s for s in sets]
             sums = [[int(f(s).sum(dtype=U).astype(np.int64)) for s in sets]
                     for f in (lambda s: s * s * U(0xD6E8FEB86659FD93), lambda s: (s ^ (s >> U(29))) * (s >> U(7)))]
+            odd = [np.packbits(np.bincount((s % U(PARITIES)).astype(np.int64), minlength=PARITIES) & 1).view(U) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column("_row"), pa.array(sizes), *map(pa.array, sums), _lists([c ^ TOP for c in cuts])],  # the same order as signed numbers
-                names=["_row", "n", "sig_a", "sig_b", "prefix"])
+                [part.column("_row"), pa.array(sizes), *map(pa.array, sums), _lists(odd),
+                 _lists([c ^ TOP for c in cuts])],  # the same order as signed numbers
+                names=["_row", "n", "sig_a", "sig_b", "parity", "prefix"])
     return build
 
 
@@ -108,9 +129,16 @@ def _possible(common: Column, percent: int) -> Column:
     return (100 + percent) * (common + behind) >= percent * (F.col("n") + F.col("m"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = pairs.checkpoint()
+def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Where two parities differ, at least one shingle is in one set only. That rules out
+    most pairs of short and middling texts before any whole set is sent.
+    """
+    side = lambda name: rows.select(F.col("_row").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"odd_{name}"))
+    apart = F.expr("aggregate(zip_with(odd_a, odd_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+    pairs = (pairs.join(side("a"), "a").join(side("b"), "b")
+             .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b").checkpoint())
     if pairs.isEmpty():
         return pairs
     sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("_row")), docs, words).checkpoint()
@@ -135,12 +163,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     spark = docs.sparkSession
     docs = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
     texts = docs.select("_row", "text")
-    counts = (texts.select("text").mapInArrow(_frequent_counts(words), "key long, n long")
-              .groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas())
-    frequent = spark.sparkContext.broadcast(np.sort(counts["key"].to_numpy(np.int64).astype(U)))
+    frequent = spark.sparkContext.broadcast(_frequent(texts, words))
 
     rows = texts.mapInArrow(_prefixes(words, percent, frequent),
-                            "_row long, n long, sig_a long, sig_b long, prefix array<long>").checkpoint()
+                            "_row long, n long, sig_a long, sig_b long, parity array<long>, prefix array<long>").checkpoint()
     same = ["n", "sig_a", "sig_b"]
     filled = rows.where("n > 0")
     members = (filled.groupBy(*same).agg(F.min("_row").alias("_row"))
@@ -161,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
             .groupBy("g", "n", "p", "m").agg(F.count("*").alias("common")).where(_possible(F.col("common"), percent)).select("g", "p"))
     stars = (members.select(F.col("_row").alias("a"), "g").join(near, "g").select("a", F.col("p").alias("b"))
              .unionByName(members.where("_row <> g").select(F.col("_row").alias("a"), F.col("g").alias("b"))))
-    links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), docs, words, percent)
+    links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), rows, docs, words, percent)
     joined = connected_components(links)
 
     cells = (members.select("_row", "g", "n").join(joined.withColumnRenamed("node", "_row"), "_row", "left")
@@ -179,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     left = cells.select(F.col("_row").alias("a"), "g", "c")
     right = cells.select(F.col("_row").alias("b"), F.col("g").alias("p"), F.col("c").alias("d"))
     rest = apart.unionByName(inside).distinct().join(left, ["g", "c"]).join(right, ["p", "d"]).select("a", "b")
-    more = _verified(rest.join(links, ["a", "b"], "left_anti"), docs, words, percent)
+    more = _verified(rest.join(links, ["a", "b"], "left_anti"), rows, docs, words, percent)
 
     whole = connected_components(links.unionByName(more))
     classes = (filled.groupBy(*same).agg(F.min("_row").alias("node")).join(whole, "node", "left")
