@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.text import U, kept_rows, numbered, shingle_hashes, slices
 
-PIVOTS = 2
+PIVOTS = 6  # per shingle; more leave fewer members of a large group unconnected
 FREQUENT = 50_000  # shingles moved to the end of the order; more or fewer change the speed only
 TOP = U(1 << 63)
 PARITIES = 512
