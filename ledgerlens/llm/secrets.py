@@ -19,38 +19,50 @@ KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
-#: Strings that look random but are no secrets: UUIDs, paths, integrity hashes and documented examples.
-ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/|/.*/.*/|^sha(256|384|512)-|example|^[a-z]+([_-][a-z]+)+[_-]?[0-9]*$")
+_UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+#: Strings that look random but are no secrets: UUIDs, integrity hashes, documented examples and names.
+ALLOWED = rf"(?i)^{_UUID}$|^sha(256|384|512)-|example|^[a-z]+([_-][a-z]+)+[_-]?[0-9]*$"
+#: Paths are no secrets either, but '/' is a base64 character as well: all parts must be words, numbers, UUIDs or short.
+PATH = (rf"^(?=/|.*/.*/.*/)(?:[/_=+-]++|(?:(?i:{_UUID})|[A-Za-z0-9]{{1,4}})(?![A-Za-z0-9])"
+        r"|[0-9]*+(?:[A-Z][a-z]++|[a-z]{2,}+|[A-Z]{2,}+)*+[0-9]*+(?![A-Za-z0-9]))*+$")
 WINDOW = 20
 #: Bits per character that a window must reach, by the string's character class.
 LEAST_BITS = {r"^[0-9a-fA-F-]+$": 3.2, r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$": 3.6, "": 3.8}
 
 
 def _peak_entropy(text: Column) -> Column:
-    """The highest Shannon entropy, in bits, over all windows of WINDOW characters of an ASCII string."""
-    codes = F.transform(F.split(text, ""), F.ascii)
-    part = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-    state = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
+    """The highest Shannon entropy, in bits, over all windows of WINDOW characters of an ASCII string at least as long."""
+    part = lambda n: n * math.log2(n) if n else 0.0
+    grown = F.array(*[F.lit(part(n + 1) - part(n)) for n in range(WINDOW + 1)])  # by one more of n equal characters
+    times = lambda char, string: F.length(string) - F.length(F.replace(string, char, F.lit("")))
+    state = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
 
-    def step(s: Column, i: Column) -> Column:
-        come, gone = F.get(codes, i), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
-        more = F.get(s["counts"], come)
-        less = F.get(s["counts"], F.greatest(gone, F.lit(0))) + F.when(gone == come, 1).otherwise(0)
-        total = s["sum"] + part(more + 1) - part(more) + F.when(gone >= 0, part(less - 1) - part(less)).otherwise(0.0)
-        counts = F.transform(s["counts"], lambda n, k: n + F.when(k == come, 1).otherwise(0) - F.when(k == gone, 1).otherwise(0))
-        full = F.when(i >= WINDOW - 1, math.log2(WINDOW) - total / WINDOW).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(s["peak"], full).alias("peak"))
+    def step(s: Column, come: Column) -> Column:
+        longer, full = F.concat(s["window"], come), F.length(s["window"]) == WINDOW
+        less = F.when(full, F.get(grown, times(F.substring(s["window"], 1, 1), longer) - 1)).otherwise(0.0)
+        return F.struct(F.when(full, F.substring(longer, 2, WINDOW)).otherwise(longer).alias("window"),
+                        (s["sum"] + F.get(grown, times(come, s["window"])) - less).alias("sum"),
+                        F.when(full, F.greatest(s["peak"], math.log2(WINDOW) - s["sum"] / WINDOW)).otherwise(0.0).alias("peak"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), state, step, lambda s: s["peak"])
+    return F.aggregate(F.split(text, ""), state, step, lambda s: F.greatest(s["peak"], math.log2(WINDOW) - s["sum"] / WINDOW))
+
+
+def _mixed(text: Column) -> Column:
+    return text.rlike("[0-9]") & text.rlike("[A-Za-z]") & ~text.rlike(ALLOWED)
 
 
 def _random_looking(span: Column) -> Column:
+    """Whether the string, or a long part of it between slashes, looks random for its characters."""
     body = span["body"]
-    least = F.lit(LEAST_BITS[""])
-    for pattern, bits in reversed(list(LEAST_BITS.items())[:-1]):
-        least = F.when(body.rlike(pattern), bits).otherwise(least)
-    mixed = body.rlike("[0-9]") & body.rlike("[A-Za-z]") & ~body.rlike(ALLOWED)
-    return F.when(mixed, _peak_entropy(body) >= least).otherwise(False)
+    parts = F.filter(F.split(body, "/"), lambda part: F.length(part) >= WINDOW)
+
+    def scored(text: Column) -> Column:
+        least = F.lit(LEAST_BITS[""])
+        for pattern, bits in reversed(list(LEAST_BITS.items())[:-1]):
+            least = F.when(text.rlike(pattern), bits).otherwise(least)
+        return F.when(_mixed(text), _peak_entropy(text) >= least).otherwise(False)
+
+    return F.when(_mixed(body) & ~body.rlike(PATH), F.exists(F.array_distinct(F.concat(F.array(body), parts)), scored)).otherwise(False)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
