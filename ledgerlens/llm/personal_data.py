@@ -22,7 +22,11 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-OTHER = r"(?<![\p{L}0-9.,/+-])[A-Z]{0,3}[0-9](?:[/-]?[A-Z0-9])++(?![\p{L}0-9])"
+# An unknown number: up to nine groups with digits, joined by a space, a dot or a group in brackets. It may start
+# with a group in brackets or with the country and bank of an account number.
+_GROUP = r"(?:[A-Za-z]{1,3}-?)?+[0-9](?:[/-]?(?:[a-z]{1,3}(?=[0-9]))?[A-Z0-9])*+[a-z]?+(?![\p{L}0-9])"
+OTHER = (r"(?<![\p{L}0-9.,/+-])(?:\([0-9]++\)[\x20.-]?|[A-Z]{2}[0-9]{2}\x20[A-Z]{4}\x20)?+" + _GROUP
+         + r"(?:(?:[\x20.-]?\([0-9]++\)[\x20.-]?|[\x20.])" + _GROUP + "){0,8}+")
 
 ROUNDS = 3
 SUPPORT = 3  # different instances that a pattern must lead to
@@ -74,8 +78,8 @@ def personal_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     """
     base = F.col("_base")
     found = find_base(numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))))
-    found = found.withColumn("_more", F.filter(spans.apart(spans.matches(F.col("_plain"), 4, OTHER), base),
-                                               lambda s: F.length(_digits(s["body"])) >= 6))
+    found = found.withColumn("_rest", spans.masked(F.col("_plain"), base))
+    found = found.withColumn("_more", F.filter(spans.matches(F.col("_rest"), 4, OTHER), lambda s: F.length(_digits(s["body"])) >= 6))
     before = lambda s: F.regexp_extract(F.lower(F.substring(F.col("_plain"), F.greatest(s["start"] - 39, F.lit(1)),
                                                             F.least(s["start"], F.lit(40)))), r"(\S+)\s*$", 1)
     found = found.select("_row", "id", "_base", "_more", F.transform(F.concat("_base", "_more"), lambda s: F.struct(

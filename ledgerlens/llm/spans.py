@@ -47,6 +47,23 @@ def apart(spans: Column, taken: Column) -> Column:
     return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (s["start"] < t["stop"]) & (t["start"] < s["stop"])))
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """A ``plain`` text with each character inside ``spans`` (they may overlap) exchanged for one in no pattern here.
+
+    What is matched in it keeps its place and lies outside the spans.
+    """
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"))))
+    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(s: Column, span: Column) -> Column:
+        start, stop = F.greatest(s["at"], span["start"]), F.greatest(s["at"], span["stop"])
+        parts = F.array(F.substring(text, s["at"] + 1, start - s["at"]), F.repeat(F.lit("\x03"), stop - start))
+        return F.struct(stop.alias("at"), F.concat(s["parts"], parts).alias("parts"))
+
+    rest = F.aggregate(ordered, state, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def listed(spans: Column, kinds: list[str], by_start: bool) -> Column:
     """kind:start:stop of each span, joined by commas; by start and then kind, or the other way round."""
     first, second = ("start", "kind") if by_start else ("kind", "start")
