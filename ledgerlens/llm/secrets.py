@@ -79,8 +79,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         F.filter(spans.matches(plain, 0, ASSIGN, f"$1{spans.INNER}$2"), long(8)),
         F.filter(spans.matches(plain, 1, ACCESS), long(16)),
         spans.matches(plain, 2, r"(?<![0-9a-f])[0-9a-f]{32,}+")])
-    return (docs.withColumn("_base", base).withColumn("_tokens", spans.matches(plain, 3, CANDIDATE))
-            .withColumn("_more", F.filter(spans.apart(F.col("_tokens"), F.col("_base")), _random_looking)).drop("_plain", "_tokens"))
+    return (docs.withColumn("_base", base).withColumn("_rest", spans.masked(plain, F.col("_base")))
+            .withColumn("_tokens", spans.matches(F.col("_rest"), 3, CANDIDATE))
+            .withColumn("_more", F.filter("_tokens", _random_looking)).drop("_plain", "_rest", "_tokens"))
 
 
 def secret_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -42,11 +42,6 @@ def matches(text: Column, kind: int, pattern: str, replacement: str = "$0") -> C
     return F.when(F.size(parts) > 1, F.aggregate(parts, state, step, lambda s: s["found"])).otherwise(none)
 
 
-def apart(spans: Column, taken: Column) -> Column:
-    """The spans that overlap none of ``taken``."""
-    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (s["start"] < t["stop"]) & (t["start"] < s["stop"])))
-
-
 def masked(text: Column, spans: Column) -> Column:
     """A ``plain`` text with each character inside ``spans`` (they may overlap) exchanged for one in no pattern here.
 
