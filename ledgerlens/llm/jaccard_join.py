@@ -159,6 +159,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     row: ``_row`` (see ``numbered``), the key, ``n_shingles``, ``component_row`` (a row
     number common to the group) and ``component_id`` (the group's smallest key). Repeated
     rows are linked like any equal texts; an empty table gives no rows.
+
+    The result is who is connected, not all links: texts already connected through others
+    are not compared, so neither every similar pair nor links per text can be had from it.
     """
     spark = docs.sparkSession
     docs = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
