@@ -119,7 +119,7 @@ def replay(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tup
     return token[:-1][alive], np.concatenate([[0], np.cumsum(counts)])
 
 
-def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def blank_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cuts where white space begins: no match of the split pattern spans such a place.
 
     A place after any other kind of space (such as a no-break space) is left uncut.
@@ -139,7 +139,7 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def encode_texts(vocabulary: Vocabulary, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts end to end, and where each text's ids begin."""
     data, offsets = as_bytes(column)
-    starts, first = _units(data, offsets)
+    starts, first = blank_starts(data, offsets)
     if not len(starts):
         return np.empty(0, np.int32), np.zeros(len(offsets), np.int64)
     ends = np.append(starts[1:], len(data))

@@ -8,6 +8,7 @@ the folder named by the environment variable TOKENIZER_DIR unless a path is give
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,10 @@ from ledgerlens.llm.packing import packed_documents
 from ledgerlens.llm.personal_data import personal_spans
 from ledgerlens.llm.repeated_passages import without_repeated_passages
 from ledgerlens.llm.secrets import secret_spans
+from ledgerlens.llm.token_alignment import alignment_scores
 from ledgerlens.llm.toxicity import ToxicityModel
+from ledgerlens.llm.web_archive import archived_payloads, read_archive, write_archive
+from ledgerlens.session import checkpoint_root
 
 TOXIC = 0.3  # a document with this score or more counts as toxic
 
@@ -101,3 +105,20 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Every document's pieces and their places in training sequences of 4096 tokens."""
     file = Path(tokenizer) if tokenizer else tokenizer_file("word_bpe_49k.json")
     return packed_documents(documents(spark, folder), file.read_text("utf-8"), limit=4096)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary stand for each other in every document."""
+    return alignment_scores(documents(spark, folder), tokenizer_file("byte_bpe_50k.json").read_text("utf-8"),
+                            tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a web archive in the shared checkpoint folder and read back."""
+    path = f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    write_archive(pages, path)
+    kind = pages.schema["page_id"].dataType
+    found = archived_payloads(read_archive(spark, path))
+    return found.select(F.col("record_key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast(kind).alias("refers_to"))

@@ -88,10 +88,22 @@ class Sums:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
+_weights = np.ones(1, U)
+
+
+def _weight(n: int) -> np.ndarray:
+    """A random number for each of the first ``n`` places in a string."""
+    global _weights
+    if len(_weights) < n:
+        _weights = mix(np.arange(1, max(n, 1 << 16) + 1, dtype=U) * U(_BASE))
+    return _weights
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each data[start:end] (in order, not overlapping); equal bytes give equal hashes.
 
-    ``lower`` reads A-Z as a-z.
+    Each byte counts with a random number of its own place, so that no regular strings collide
+    as they do with powers of one number. ``lower`` reads A-Z as a-z.
     """
     codes = _BYTE_CODES
     if lower:
@@ -102,11 +114,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
         first = starts[done]
         upto = max(done + 1, int(np.searchsorted(starts, first + SLICE_BYTES)))
         part = data[first : ends[upto - 1]]
-        power, inverse = _power(len(part) + 1)
-        sums = np.zeros(len(part) + 1, U)
-        np.cumsum(codes[part] * power[: len(part)], out=sums[1:])
         a, b = starts[done:upto] - first, ends[done:upto] - first
-        out[done:upto] = mix((sums[b] - sums[a]) * inverse[a])
+        sizes = np.diff(np.append(a, len(part)))
+        place = np.arange(len(part)) - np.repeat(a, sizes)
+        sums = np.zeros(len(part) + 1, U)
+        np.cumsum(codes[part] * _weight(int(sizes.max()))[place], out=sums[1:])
+        out[done:upto] = mix(sums[b] - sums[a])
         done = upto
     return out
 
