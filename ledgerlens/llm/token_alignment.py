@@ -16,6 +16,7 @@ are joined to their texts.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 import zlib
 from itertools import chain
@@ -30,8 +31,9 @@ from ledgerlens.llm.text import as_bytes, joined_runs, numbered, slices, span_ha
 from ledgerlens.session import checkpoint_root
 
 FREQUENT = 1 << 19  # also the most links that are broadcast
-KNOWN = 400_000  # runs that a worker remembers before it starts anew
-BATCH_BYTES = 4 << 20
+KNOWN = 300_000  # runs that a worker remembers before it starts anew
+TOGETHER = 50  # new runs that are encoded as one text
+BATCH_BYTES = 2 << 20
 B_IDS = (1 << 32) - 1  # a link is one number: A's id in the upper half, B's in the lower
 
 
@@ -42,64 +44,101 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(other)}
 
 
-def _ends(begins: list[int], ends: list[int], tokens: list[bytes]) -> list[int]:
-    """The byte at which each token ends, given the bytes at which its span begins and ends.
+def _ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends, given its span in bytes and how many bytes it holds.
 
-    A token's span ends where it does, unless the next token begins before that or has no span
-    of its own yet; then the token ends as many bytes after the last one as it holds.
+    A token ends where its span does, unless it has none or the next token begins before that;
+    then it ends as many bytes behind the last token with a sure end as the tokens hold.
     """
-    found, last = [], 0
-    for n, token in enumerate(tokens):
-        last = last + len(token) if n + 1 < len(tokens) and begins[n + 1] < ends[n] or ends[n] == begins[n] else ends[n]
-        found.append(last)
-    return found
+    sure = (ends > begins) & np.append(begins[1:] >= ends[:-1], True)
+    last, behind = np.maximum.accumulate(np.where(sure, np.arange(len(ends)), -1)), np.cumsum(sizes)
+    return behind + np.where(last >= 0, ends[last] - behind[last], 0)
+
+
+class _Tokens:
+    """The bytes of all tokens of a vocabulary, end to end."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def found_in(self, data: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each token holds the very bytes between its end and the last one's."""
+        begins, sizes = np.append(0, ends[:-1]), self.sizes[ids]
+        right = ends - begins == sizes
+        own, at = joined_runs(self.data, self.starts[ids[right]], sizes[right])
+        same = own == joined_runs(data, begins[right], sizes[right])[0]
+        right[right] = np.add.reduceat(~same, at[:-1]) == 0 if len(own) else True
+        return right
 
 
 class Aligner:
-    """Both tokenizers, and what is known about every run of text met so far."""
+    """Both tokenizers, and what is known about every run of text met so far: its groups as text, its links and token counts."""
 
     def __init__(self, tokenizer: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on every core
         self.a, self.b = Tokenizer.from_str(tokenizer), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
-        letters = _byte_of_letter()
-        self.a_bytes = {i: bytes(letters[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        letters, names = _byte_of_letter(), self.a.get_vocab(with_added_tokens=False)
+        tokens = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
+            tokens[i] = bytes(letters[c] for c in name)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         if any(" " in p.replace("▁", " ").lstrip(" ") for p in pieces):
             raise ValueError("the sentencepiece model joins words over spaces, so texts cannot be cut there")
+        self.a_tokens = _Tokens(tokens)
+        self.b_tokens = _Tokens([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        self.numbers = _Tokens([b"%d," % i for i in range(max(len(tokens), len(pieces)))])
         self.space = self.b.piece_to_id("▁")
-        self.known: dict[int, tuple[bytes, list[int], int, int]] = {}
-
-    def _aligned(self, text: str, a, b) -> tuple[bytes, list[int], int, int]:
-        """One run: its groups as text, its links, and how many tokens A and B have; negative if bytes were lost."""
-        at = [*range(len(text) + 1)] if text.isascii() else np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
-        a_ids, b_ids = a.ids, [p.id for p in b] or [self.space]  # a lone space is dropped by B, which adds it itself
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        whole = text.encode()
-        if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-            return b"", [], -1, -1
-        a_ends = _ends([at[s] for s, _ in a.offsets], [at[e] for _, e in a.offsets], a_tokens)
-        b_ends = _ends([p.begin + (n > 0) for n, p in enumerate(b)], [p.end + 1 for p in b], b_tokens) if b else [1]
-        place = {end: n for n, end in enumerate(b_ends)}
-        groups, links, i, j = [], [], 0, 0
-        for n, end in enumerate(a_ends):
-            m = place.get(end)
-            if m is not None:
-                groups.append(",".join(map(str, a_ids[i : n + 1])) + "|" + ",".join(map(str, b_ids[j : m + 1])))
-                links.append(a_ids[n] << 32 | b_ids[m])
-                i, j = n + 1, m + 1
-        return ";".join(groups).encode(), links, len(a_ids), len(b_ids)
+        self.known: dict[int, tuple[bytes, bytes, int, int]] = {}
+
+    def _encoded(self, texts: list[str], data: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of A, where its tokens end, and the same for B, with all texts (``data`` in bytes) end to end."""
+        flat = lambda parts: np.fromiter(chain.from_iterable(parts), np.int64)
+        shift = lambda parts, starts: np.repeat(starts, [len(p) for p in parts])
+        a = self.a.encode_batch(texts, add_special_tokens=False)
+        a_ids, spans = [x.ids for x in a], flat(chain.from_iterable(x.offsets for x in a)).reshape(-1, 2)
+        letters = np.cumsum([0, *map(len, texts)])[:-1]
+        place = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[spans + shift(a_ids, letters)[:, None]]
+        raw = [t.encode() for t in texts]
+        b = [self.b.encode(t[1:], return_type="offset_mapping") if len(t) > 1 else {"ids": [self.space], "offsets": [(0, 0)]} for t in raw]
+        b_ids, spans = [x["ids"] for x in b], flat(chain.from_iterable(x["offsets"] for x in b)).reshape(-1, 2)
+        spans = spans + (shift(b_ids, np.cumsum([0, *map(len, raw)])[:-1]) + 1)[:, None]  # behind the space that B adds itself
+        a_flat, b_flat = flat(a_ids), flat(b_ids)
+        return (a_flat, _ends(place[:, 0], place[:, 1], self.a_tokens.sizes[a_flat]),
+                b_flat, _ends(spans[:, 0], spans[:, 1], self.b_tokens.sizes[b_flat]))
 
     def _learn(self, hashes: list[int], runs: list[str]) -> None:
-        for start in range(0, len(runs), 20_000):
-            part = runs[start : start + 20_000]
-            a = self.a.encode_batch(part, add_special_tokens=False)
-            b = self.b.encode([run[1:] for run in part], return_type="proto", num_threads=1)
-            for h, run, x, y in zip(hashes[start:], part, a, b):
-                self.known[h] = self._aligned(run, x, list(y.pieces))
+        """Align new runs. Those that cannot meet the next one's space in another way are encoded together."""
+        alone = [r[-1].isspace() or "▁" in r for r in runs]
+        order = sorted(range(len(runs)), key=alone.__getitem__)
+        runs, many = [runs[n] for n in order], len(runs) - sum(alone)
+        data = np.frombuffer("".join(runs).encode(), np.uint8)
+        stops = np.cumsum([len(r.encode()) for r in runs])
+        a_ids, a_ends, b_ids, b_ends = self._encoded(
+            ["".join(runs[n : min(n + TOGETHER, many)]) for n in range(0, many, TOGETHER)] + runs[many:], data)
+        a_run, b_run, lost = np.searchsorted(stops, a_ends), np.searchsorted(stops, b_ends), np.zeros(len(runs) + 1, bool)
+        lost[a_run[~self.a_tokens.found_in(data, a_ids, a_ends)]] = lost[b_run[~self.b_tokens.found_in(data, b_ids, b_ends)]] = True
+        (a_ids, a_ends, a_run), (b_ids, b_ends, b_run) = ([x[~lost[run]] for x in (ids, ends, run)] for ids, ends, run in (
+            (a_ids, a_ends, a_run), (b_ids, b_ends, b_run)))
+        a_cut, b_cut = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        links = a_ids[a_cut] << 32 | b_ids[b_cut]
+        group = np.concatenate([2 * (np.cumsum(a_cut) - a_cut), 2 * (np.cumsum(b_cut) - b_cut) + 1])
+        written = np.argsort(group, kind="stable")
+        ids, run = np.concatenate([a_ids, b_ids])[written], np.concatenate([a_run, b_run])[written]
+        text, at = joined_runs(self.numbers.data, self.numbers.starts[ids], self.numbers.sizes[ids])
+        text[at[1:][np.concatenate([a_cut, np.zeros(len(b_cut), bool)])[written]] - 1] = ord("|")
+        text[at[1:][np.concatenate([np.zeros(len(a_cut), bool), b_cut])[written]] - 1] = ord(";")
+        every = np.arange(len(runs) + 1)
+        texts, lists = at[np.searchsorted(run, every)].tolist(), np.searchsorted(a_run[a_cut], every).tolist()
+        n_a, n_b = (np.where(lost, -1, np.bincount(r, minlength=len(lost))).tolist() for r in (a_run, b_run))
+        text, raw = text.tobytes(), links.tobytes()
+        for n, i in enumerate(order):
+            self.known[hashes[i]] = text[texts[n] : texts[n + 1]], raw[8 * lists[n] : 8 * lists[n + 1]], n_a[n], n_b[n]
 
     def texts(self, column: pa.Array) -> list[pa.Array]:
         """Per text, each of which starts with a space or is empty: n_a, n_b, groups (text or null) and links."""
@@ -112,20 +151,23 @@ class Aligner:
             self.known.clear()
         keys = hashes.tolist()
         new = [n for n, h in enumerate(keys) if h not in self.known]
-        self._learn([keys[n] for n in new], [data[starts[example[n]] : ends[example[n]]].tobytes().decode() for n in new])
+        if new:
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
+            raw = data.tobytes()
+            self._learn([keys[n] for n in new], [raw[a:b].decode() for a, b in spans])
         found = [self.known[h] for h in keys]
-        sizes = np.array([(len(f[1]), f[2], f[3]) for f in found], np.int64).reshape(-1, 3)
+        sizes = np.array([(len(f[1]) // 8, f[2], f[3]) for f in found], np.int64).reshape(-1, 3)
         sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(sizes[run], axis=0)])
         bad = np.diff(np.concatenate([[0], np.cumsum(sizes[run, 1] < 0)])[first]) > 0
-        groups: list[bytes | None] = []
-        for a, b, lost in zip(first[:-1].tolist(), first[1:].tolist(), bad.tolist()):
-            groups.append(None if lost or a == b else b";".join([found[n][0] for n in run[a:b].tolist()]))
+        parts = [f[0] for f in found]
+        groups = [None if lost or a == b else b"".join(map(parts.__getitem__, run[a:b].tolist()))[:-1]
+                  for a, b, lost in zip(first[:-1].tolist(), first[1:].tolist(), bad.tolist())]
         empty = np.array([g is None for g in groups], bool)
         counts = np.where(empty[:, None], 0, np.diff(sums[first], axis=0))
-        flat = np.fromiter(chain.from_iterable(f[1] for f in found), np.int64)
+        flat = np.frombuffer(b"".join(f[1] for f in found), np.int64)
         begin = np.cumsum(sizes[:, 0]) - sizes[:, 0]
-        use = ~np.repeat(empty, np.diff(first))
-        links, _ = joined_runs(flat, begin[run[use]], sizes[run[use], 0])
+        use = run[~np.repeat(empty, np.diff(first))]
+        links, _ = joined_runs(flat, begin[use], sizes[use, 0])
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts[:, 0])]), pa.int32()), pa.array(links))
         return [pa.array(counts[:, 1]), pa.array(counts[:, 2]), pa.array(groups, pa.binary()), lists]
 
