@@ -31,9 +31,9 @@ from ledgerlens.llm.text import as_bytes, joined_runs, numbered, slices, span_ha
 from ledgerlens.session import checkpoint_root
 
 FREQUENT = 1 << 19  # also the most links that are broadcast
-KNOWN = 300_000  # runs that a worker remembers before it starts anew
+KNOWN = 250_000  # runs that a worker remembers before it starts anew
 TOGETHER = 50  # new runs that are encoded as one text
-BATCH_BYTES = 2 << 20
+BATCH_BYTES, BATCH_LINKS = 2 << 20, 1 << 19
 B_IDS = (1 << 32) - 1  # a link is one number: A's id in the upper half, B's in the lower
 
 
@@ -219,16 +219,21 @@ def link_ids(aligned: DataFrame) -> DataFrame:
 def _frequent_sums(shared):
     """Sums over each text's frequent links, and its other links."""
     def run(batches):
+        _aligners.clear()  # a worker that has aligned texts needs their memory now
         known, times, best = shared.value
-        for part in batches:
-            lists = part.column("links")
-            links, at = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            place = np.minimum(np.searchsorted(known, links), len(known) - 1)
-            hit = known[place] == links
-            total = lambda x: pa.array(np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[at]))
-            rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~hit)])[at], pa.int32()), pa.array(links[~hit]))
-            yield pa.RecordBatch.from_arrays([part.column("_row"), total(hit & best[place]), total(np.where(hit, times[place], 0)), rest],
-                                             names=["_row", "n_best", "count_sum", "rest"])
+        for batch in batches:
+            every = np.concatenate([[0], np.cumsum(batch.column("links").value_lengths().to_numpy())])
+            first = 0
+            while first < batch.num_rows:
+                stop = max(first + 1, int(np.searchsorted(every, every[first] + BATCH_LINKS, "right")) - 1)
+                part, at, first = batch.slice(first, stop - first), every[first : stop + 1] - every[first], stop
+                links = part.column("links").flatten().to_numpy()
+                place = np.minimum(np.searchsorted(known, links), len(known) - 1)
+                hit = known[place] == links
+                total = lambda x: pa.array(np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[at]))
+                rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~hit)])[at], pa.int32()), pa.array(links[~hit]))
+                yield pa.RecordBatch.from_arrays([part.column("_row"), total(hit & best[place]), total(np.where(hit, times[place], 0)), rest],
+                                                 names=["_row", "n_best", "count_sum", "rest"])
     return run
 
 
