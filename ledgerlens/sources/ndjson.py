@@ -58,6 +58,25 @@ def _is_bad() -> Column:
     return F.col("record").isNull() | F.col(f"record.{CORRUPT}").isNotNull() | ~F.col("value").rlike(r"^\s*\{")
 
 
+def sound_records(lines: DataFrame, schema: T.StructType, required: Sequence[str], name: str) -> DataFrame:
+    """Lines of JSON (``value``) as rows of ``schema``; whoever reads a column fails at a record that does not fit.
+
+    A record is refused if it is no JSON object, a value has the wrong type, or a ``required``
+    column is null or absent. Blank lines are skipped.
+    """
+    bad = _is_bad()
+    for column in required:
+        bad = bad | F.col(f"record.`{column}`").isNull()
+    failure = F.raise_error(F.concat(F.lit(f"bad {name} record: "), F.substring("value", 1, 200)))
+    checked = F.when(bad, failure).otherwise(F.col("record"))
+    return _records(lines, schema).select(checked.alias("record")).select("record.*").drop(CORRUPT)
+
+
+def inline_lines(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
+    """Rows written in code or a manifest, as lines of JSON (``value``)."""
+    return spark.createDataFrame([(_as_line(row),) for row in rows], "value string")
+
+
 def parsed_count(df: DataFrame) -> int:
     """Row count that parses every field of every row.
 
@@ -132,7 +151,7 @@ def load_shop_dataset(spark: SparkSession, database: str, files: Mapping[str, st
         if name in files:
             lines = spark.read.text(files[name])
         elif name in rows:
-            lines = spark.createDataFrame([(_as_line(r),) for r in rows[name]], "value string")
+            lines = inline_lines(spark, rows[name])
         else:
             continue
         df = _checked(lines, name)

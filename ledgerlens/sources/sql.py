@@ -1,7 +1,7 @@
 """Ad-hoc read-only SQL over the bank and shop tables, behind a read-only guard.
 
-A statement runs only if Spark's own parser reads it as a single query and it
-names no function that calls Java code. A log of statements is audited as one
+A statement runs only if Spark's own parser reads it as a single query and the
+analysed plan calls no Java code. A log of statements is audited as one
 job by a rule on the text: comments and quoted literals are blanked out in one
 left-to-right pass, then the statement must be a single query (it starts with
 SELECT, WITH, VALUES or TABLE) without a keyword that changes data or the
@@ -27,7 +27,8 @@ QUERY_STARTS = ["select", "with", "values", "table"]
 WRITE_KEYWORDS = ["insert", "update", "delete", "drop", "truncate", "merge", "create", "alter", "grant",
                   "revoke", "load", "cache", "uncache", "refresh", "msck", "use", "set", "reset"]
 WRITE_PATTERN = r"(?i)\b(" + "|".join(WRITE_KEYWORDS) + r")\b"
-JAVA_CALLS = r"(?i)\b(?:(?:try_)?reflect|java_method)\b"
+# Expressions of an analysed plan that call Java code, whatever name the statement used.
+JAVA_CALLS = r'"class":"org\.apache\.spark\.sql\.catalyst\.expressions\.(?:CallMethodViaReflection|TryReflect)"'
 FIRST_WORD = r"^\s*\(*\s*([A-Za-z]+)"
 # The ten verbs a bare prefix check refuses (a weaker rule, reported for comparison).
 PREFIX_VERBS = ["INSERT", "UPDATE", "DELETE", "DROP", "TRUNCATE", "MERGE", "CREATE", "ALTER", "GRANT", "REVOKE"]
@@ -96,13 +97,14 @@ def resolve_placeholders(sql: str, bank_prefix: str = "", shop_prefix: str = "")
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run one read-only statement over the registered tables; refuse anything else."""
     sql = resolve_placeholders(sql or "")
-    if re.search(JAVA_CALLS, sql):
-        raise RefusedStatement("statement refused by the read-only guard: it calls Java code")
     try:
         spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
     except ParseException as error:
         raise RefusedStatement("statement refused by the read-only guard: not a single query") from error
-    return spark.sql(sql, args=args)
+    found = spark.sql(sql, args=args)
+    if re.search(JAVA_CALLS, found._jdf.queryExecution().analyzed().toJSON()):
+        raise RefusedStatement("statement refused by the read-only guard: it calls Java code")
+    return found
 
 
 def register_tables(spark: SparkSession, folder: str, names: list[str]) -> None:
