@@ -19,13 +19,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.llm.text import U, as_bytes, kept_rows, mix, numbered, slices, span_hashes
+from ledgerlens.llm.text import U, as_bytes, mix, slices, span_hashes
 
 LEARN_ROWS = 20_000  # labelled texts that are learned from, at most
 FOLDS = 5
 BUCKETS = 1 << 18
 BLOCKS = 64  # parts in which the counts of all buckets are added up
+SCORED_BYTES = 1 << 19  # text described at once
 TASKS = 8  # for the labelled texts, of which there are never more than LEARN_ROWS
 GRAM = 6
 WINDOW = 200  # words; a toxic passage shows in a long text too
@@ -156,13 +158,13 @@ def with_features(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in batches:
             for fold in batch.column("fold").unique().to_pylist():
                 own = batch.filter(pc.equal(batch.column("fold"), fold))
-                for part in slices([own], "text"):
+                for part in slices([own], "text", SCORED_BYTES):
                     rows = _features(shared.value[fold], part.column("text"))
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32()), pa.array(rows.ravel()))
                     yield pa.RecordBatch.from_arrays([*map(part.column, ("id", "label", "fold")), lists], names=["id", "label", "fold", "features"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    rows = docs.select("id", "label", "fold", "text").mapInArrow(run, f"id {kind}, label int, fold int, features array<double>")
+    kind = T.StructType([*docs.select("id", "label", "fold").schema, T.StructField("features", T.ArrayType(T.DoubleType()))])
+    rows = docs.select("id", "label", "fold", "text").mapInArrow(run, kind)
     return rows.withColumn("features", array_to_vector("features"))
 
 
@@ -207,6 +209,10 @@ class ToxicityModel:
         return rows.select(F.col("id").alias(key), score.alias("score"))
 
     def keep_below(self, docs: DataFrame, threshold: float, text: str = "text") -> DataFrame:
-        """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
-        rows = numbered(docs.select(text))
-        return kept_rows(docs, self.score(rows, text, "_row").where(F.col("score") < threshold))
+        """The rows of ``docs``, with all their columns, whose score is below ``threshold``.
+
+        Rows travel with their text through the scoring, so nothing is joined or shuffled.
+        Null and empty texts are scored as in ``score``; repeated rows stay or go together.
+        """
+        whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col(f"`{text}`").alias("text"))
+        return self.score(whole, "text", "_doc").where(F.col("score") < threshold).select("_doc.*")
