@@ -13,8 +13,7 @@ WITH acc AS (
          SUM(CASE WHEN amt < 0 THEN -amt END) AS exp,
          SUM(CASE WHEN amt > 0 AND l.category = 'Savings' THEN amt END) AS sav,
          SUM(CASE WHEN amt < 0 AND l.category = 'Housing' AND lower(l.description) LIKE '%mortgage%' THEN -amt END) AS pay,
-         bool_or(COALESCE(lower(l.category) LIKE '%childcare%', false)) AS care_any,
-         bool_or(COALESCE(lower(l.category) LIKE '%childcare%', false) AND amt IS NOT NULL) AS care_priced
+         bool_or(COALESCE(lower(l.category) LIKE '%childcare%', false)) AS care_any
   FROM (SELECT *, CAST(amount AS DECIMAL(18,2)) AS amt FROM ledger_entries) l
   JOIN accounts a ON a.account_id = l.account_id
   WHERE a.customer_id IS NOT NULL
@@ -33,6 +32,5 @@ SELECT c.customer_id, c.name, c.age, c.income_band,
        CAST(COALESCE(exp, 0) AS DECIMAL(18,2)) AS expenses_90d,
        CAST(COALESCE(sav, 0) AS DECIMAL(18,2)) AS savings_90d,
        CAST(COALESCE(pay, 0) AS DECIMAL(18,2)) AS debt_payments_90d,
-       COALESCE(care_any, false) AS has_childcare,
-       COALESCE(care_priced, false) AS has_childcare_priced
+       COALESCE(care_any, false) AS has_childcare
 FROM customers c LEFT JOIN acc USING (customer_id) LEFT JOIN f USING (customer_id)

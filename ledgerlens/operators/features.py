@@ -58,6 +58,21 @@ def customer_transactions(ledger: DataFrame, accounts: DataFrame, as_of, days: i
                     F.coalesce(F.col("category"), F.lit("Other")).alias("category")))
 
 
+def prepare_ledger(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every ledger entry, typed and with its owner, and why the customer reports can't use it.
+
+    ``refusal`` is ``no_date``, ``bad_date`` (no real date written YYYY-MM-DD), ``unknown_account``,
+    ``no_customer`` or null for a usable entry. Identical entries are separate postings; text is
+    kept to the character. The usable entries of a window are those of ``customer_transactions``.
+    """
+    known = accounts.select("account_id", "customer_id", F.lit(True).alias("known"))
+    refusal = (F.when(F.col("date").isNull(), "no_date").when(F.col("entry_date").isNull(), "bad_date")
+               .when(F.col("known").isNull(), "unknown_account").when(F.col("customer_id").isNull(), "no_customer"))
+    return (ledger.withColumn("entry_date", iso_date("date")).join(known, "account_id", "left")
+            .select("account_id", "customer_id", "date", "entry_date", "description", money("amount").alias("amount"), "type",
+                    "category", refusal.alias("refusal")))
+
+
 def account_rollup(accounts: DataFrame) -> DataFrame:
     """Per customer that owns accounts: count, assets, debt, accessible savings, holdings."""
     bal = money("balance")
@@ -95,11 +110,9 @@ def cashflow_sums(ledger: DataFrame, accounts: DataFrame, as_of, days: int = 90)
 
     Columns: income, expenses, savings (credits in ``Savings``), debt_payments
     (``Housing`` debits mentioning mortgage), childcare_any (any dated entry
-    whose category contains childcare), childcare_priced (the same among
-    entries with an amount), n_entries.
+    whose category contains childcare, whatever its amount), n_entries.
     """
     amt = money("amount")
-    has_amt = amt.isNotNull()
     childcare = F.coalesce(F.lower(F.col("category")).contains("childcare"), F.lit(False))
     mortgage = F.coalesce(F.lower(F.col("description")).contains("mortgage"), F.lit(False))
     per_account = (dated_entries(ledger, as_of, days)
@@ -110,13 +123,11 @@ def cashflow_sums(ledger: DataFrame, accounts: DataFrame, as_of, days: int = 90)
                         F.sum(F.when((amt < 0) & (F.col("category") == "Housing") & mortgage, -amt)
                               ).alias("debt_payments"),
                         F.bool_or(childcare).alias("childcare_any"),
-                        F.bool_or(childcare & has_amt).alias("childcare_priced"),
                         F.count(F.lit(1)).alias("n_entries")))
     return (per_account.join(owners(accounts), "account_id")
             .groupBy("customer_id")
             .agg(*[F.sum(c).alias(c) for c in ("income", "expenses", "savings", "debt_payments")],
                  F.bool_or("childcare_any").alias("childcare_any"),
-                 F.bool_or("childcare_priced").alias("childcare_priced"),
                  F.sum("n_entries").alias("n_entries")))
 
 
@@ -138,8 +149,7 @@ def customer_features(customers: DataFrame, accounts: DataFrame, ledger: DataFra
                     F.coalesce(F.col("expenses"), z).cast(MONEY).alias("expenses_90d"),
                     F.coalesce(F.col("savings"), z).cast(MONEY).alias("savings_90d"),
                     F.coalesce(F.col("debt_payments"), z).cast(MONEY).alias("debt_payments_90d"),
-                    F.coalesce(F.col("childcare_any"), F.lit(False)).alias("has_childcare"),
-                    F.coalesce(F.col("childcare_priced"), F.lit(False)).alias("has_childcare_priced")))
+                    F.coalesce(F.col("childcare_any"), F.lit(False)).alias("has_childcare")))
 
 
 def monthly_cashflow_from(features: DataFrame) -> DataFrame:
@@ -150,8 +160,7 @@ def monthly_cashflow_from(features: DataFrame) -> DataFrame:
         (F.col("expenses_90d").cast("double") / third).alias("monthly_expenses"),
         (F.col("savings_90d").cast("double") / third).alias("monthly_savings"),
         (F.col("debt_payments_90d").cast("double") / third).alias("monthly_debt_payments"),
-        savings_rate().alias("savings_rate"),
-        F.col("has_childcare_priced").alias("has_childcare"))
+        savings_rate().alias("savings_rate"), "has_childcare")
 
 
 def savings_rate() -> Column:

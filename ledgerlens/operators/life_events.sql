@@ -44,9 +44,9 @@ WITH e AS (
     FROM pay GROUP BY 1) WHERE n >= 2 AND abs(ls - fs) * 5 > fs
 ), ev AS (
   SELECT customer_id, 1 AS k, 'house_purchase' AS event, 'High' AS confidence,
-         list({'entry_date': d, 'description': description, 'amount': amt} ORDER BY d, amt NULLS FIRST, description NULLS FIRST) AS evidence
-  FROM (SELECT customer_id, d, amt, description FROM f WHERE is_house
-        UNION ALL SELECT fm.* FROM fm WHERE fm.customer_id IN (SELECT customer_id FROM f WHERE is_house))
+         list({'entry_date': d, 'description': description, 'amount': amt} ORDER BY last, d, amt NULLS FIRST, description NULLS FIRST) AS evidence
+  FROM (SELECT customer_id, d, amt, description, false AS last FROM f WHERE is_house
+        UNION ALL SELECT fm.*, true FROM fm WHERE fm.customer_id IN (SELECT customer_id FROM f WHERE is_house))
   GROUP BY customer_id
   UNION ALL
   SELECT customer_id, 2, 'new_mortgage', 'Medium', [{'entry_date': d, 'description': description, 'amount': amt}]

@@ -1,9 +1,9 @@
 -- Per customer: 90-day income, expenses, savings credits and mortgage payments, their thirds,
--- the savings rate and whether any priced entry is in a childcare category.
+-- the savings rate and whether any entry is in a childcare category.
 WITH e AS (
   SELECT a.customer_id, CAST(l.amount AS DECIMAL(18,2)) AS amt, l.category, l.description
   FROM ledger_entries l JOIN accounts a ON a.account_id = l.account_id
-  WHERE a.customer_id IS NOT NULL AND l.amount IS NOT NULL
+  WHERE a.customer_id IS NOT NULL
     AND TRY_CAST(l.date AS DATE) BETWEEN DATE '2024-10-02' AND DATE '2024-12-31'
 ), s AS (
   SELECT customer_id,

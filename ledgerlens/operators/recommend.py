@@ -72,77 +72,98 @@ def product_eligibility(pairs: DataFrame) -> DataFrame:
     return pairs.select("customer_id", "product_id", "held", "age_ok", "current_ok", "refusal")
 
 
-def _account_score() -> Column:
-    t, name = F.col("product_type"), F.lower(F.col("product_name"))
-    stage, held = F.col("rec_life_stage"), F.col("held")
-    working = stage.isin(YOUNG_PRO, ESTABLISHED, FAMILY)
-    premier_held = array_contains_substring(F.col("holdings"), "premier")
-    current = (F.when(name.contains("premier"),
-                      F.when(~F.col("premier_qualified") | premier_held, 0).otherwise(90))
-               .when(name.contains("student"),
-                     F.when((F.col("age") > 25) | held, 0).otherwise(70))
-               .otherwise(F.when(held | F.col("premier_qualified"), 0).otherwise(40)))
-    return (F.when(t == "current_account", current)
-            .when(t == "mortgage", F.when(F.col("has_mortgage"), 0).when(working, 55).otherwise(30))
-            .when(t == "help_to_save",
-                  F.when(F.coalesce(F.col("income_band") == "under_25k", F.lit(False)), 82).otherwise(0))
-            .when(t == "insurance", F.when(F.col("has_mortgage"), 92).otherwise(35)))
-
-
-def _isa_score() -> Column:
-    t, held, age = F.col("product_type"), F.col("held"), F.col("age")
-    stage = F.col("rec_life_stage")
-    pro = stage.isin(YOUNG_PRO, ESTABLISHED)
-    cash = 75 + F.when(F.col("annual_income") > 50000, 10).otherwise(0) + F.when(pro, 10).otherwise(0)
-    stocks = (F.when(age < 50, 70).otherwise(45)
-              + F.when(pro | (stage == FAMILY), 15).otherwise(0))
-    lifetime = (85 + F.when(~F.col("has_mortgage"), 10).otherwise(0)
-                + F.when(age >= 36, 8).otherwise(0))
-    return (F.when(t == "cash_isa", F.when(held, 0).otherwise(cash))
-            .when(t == "stocks_isa", F.when(held, 0).otherwise(stocks))
-            .when(t == "lifetime_isa", F.when(held | (age < 18) | (age > 39), 0).otherwise(lifetime))
-            .when(t == "junior_isa", F.when(~F.col("has_childcare") | held, 0).otherwise(88)))
-
-
-def _savings_score() -> Column:
-    t, held, stage = F.col("product_type"), F.col("held"), F.col("rec_life_stage")
-    assets = F.col("total_assets")
-    bond = (F.when(held | (assets < F.coalesce(F.col("min_balance"), F.lit(0.0)).cast(MONEY)), 0)
-            .when(stage.isin(PRE_RETIRE, RETIRED), 80).when(assets > 20000, 65).otherwise(40))
-    easy = F.when(array_contains_substring(F.col("holdings"), "savings"), 0).otherwise(
-        60 + F.when(stage.isin(YOUNG_PRO, STUDENT), 10).otherwise(0))
-    saver = F.when(~F.col("has_current") | held, 0).otherwise(78)
-    return (F.when(t == "fixed_bond", bond).when(t == "easy_access_savings", easy)
-            .when(t == "regular_saver", saver))
-
-
-def _scored(pairs: DataFrame, types: list[str], score: Column) -> DataFrame:
+def _rules() -> list[tuple[str, Column, Column, list[list[tuple[Column, int, str]]]]]:
+    """Every product's score and the reasons for it, from one table.
+
+    A rule has a product type, which products of that type it is for, who scores 0 (wherever that
+    is true), and the parts that make up the score. Of each part's (condition, points, reason)
+    the first that holds counts; a part with 0 points only adds a reason.
+    """
+    stage, held, age, always = F.col("rec_life_stage"), F.col("held"), F.col("age"), F.lit(True)
+    name, assets, mortgage = F.lower(F.col("product_name")), F.col("total_assets"), F.col("has_mortgage")
+    premier, student = name.contains("premier"), name.contains("student")
+    band = lambda b: F.coalesce(F.col("income_band") == b, F.lit(False))
+    holds = lambda word: array_contains_substring(F.col("holdings"), word)
+    pro, too_little = stage.isin(YOUNG_PRO, ESTABLISHED), assets < F.coalesce(F.col("min_balance"), F.lit(0.0)).cast(MONEY)
+    return [
+        ("current_account", premier, ~F.col("premier_qualified") | holds("premier"),
+         [[(band("75k_plus"), 90, "premier_income"), (always, 90, "premier_assets")]]),
+        ("current_account", student, (age > 25) | held, [[(always, 70, "student_perks")]]),
+        ("current_account", always, held | F.col("premier_qualified"), [[(always, 40, "no_fee")]]),
+        ("mortgage", always, mortgage, [[(pro | (stage == FAMILY), 55, "home_buyer"), (always, 30, "available")]]),
+        ("help_to_save", always, ~band("under_25k"), [[(always, 82, "state_bonus")]]),
+        ("insurance", always, F.lit(False),
+         [[(mortgage, 92, "homeowner_cover"), (always, 35, "contents_cover")], [(mortgage, 0, "home_emergency")]]),
+        ("cash_isa", always, held,
+         [[(always, 75, "tax_free")], [(F.col("annual_income") > 50000, 10, "higher_rate")], [(pro, 10, "accumulation")]]),
+        ("stocks_isa", always, held,
+         [[(age < 50, 70, "long_horizon"), (always, 45, "moderate_growth")], [(pro | (stage == FAMILY), 15, "wealth_building")]]),
+        ("lifetime_isa", always, held | (age < 18) | (age > 39),
+         [[(always, 85, "state_bonus")], [(~mortgage, 10, "first_home")], [(age >= 36, 8, "closing_soon")]]),
+        ("junior_isa", always, ~F.col("has_childcare") | held, [[(always, 88, "child_savings")], [(always, 0, "child_allowance")]]),
+        ("fixed_bond", always, held | too_little,
+         [[(stage.isin(PRE_RETIRE, RETIRED), 80, "retirement_income"), (assets > 20000, 65, "excess_cash"), (always, 40, "no_risk")],
+          [(always, 0, "fixed_rate")]]),
+        ("easy_access_savings", always, holds("savings"),
+         [[(always, 60, "emergency_fund")], [(stage.isin(YOUNG_PRO, STUDENT), 10, "variable_income")]]),
+        ("regular_saver", always, ~F.col("has_current") | held, [[(always, 78, "high_rate")], [(always, 0, "saving_habit")]]),
+    ]
+
+
+def _first(part: list[tuple[Column, int, str]], value: int) -> Column:
+    """Points (1) or reason (2) of the first condition of a part that holds; null if none does."""
+    found = F
+    for choice in part:
+        found = found.when(choice[0], choice[value])
+    return found
+
+
+def _by_rule(result) -> Column:
+    """``result`` (who is excluded, parts) of the rule for each row's product; null for an unknown type."""
+    found = F
+    for kind, which, excluded, parts in _rules():
+        found = found.when((F.col("product_type") == kind) & which, result(excluded, parts))
+    return found
+
+
+def _score() -> Column:
+    points = lambda parts: sum(F.coalesce(_first(part, 1), F.lit(0)) for part in parts)
+    return _by_rule(lambda excluded, parts: F.when(excluded, 0).otherwise(points(parts)))
+
+
+def _scored(pairs: DataFrame, types: list[str]) -> DataFrame:
     return (pairs.where(F.col("refusal").isNull() & F.col("product_type").isin(types))
-            .select("customer_id", "product_id", score.cast("int").alias("score")))
+            .select("customer_id", "product_id", _score().cast("int").alias("score")))
 
 
 def product_scores_accounts(pairs: DataFrame) -> DataFrame:
-    return _scored(pairs, ACCOUNT_TYPES, _account_score())
+    return _scored(pairs, ACCOUNT_TYPES)
 
 
 def product_scores_isas(pairs: DataFrame) -> DataFrame:
-    return _scored(pairs, ISA_TYPES, _isa_score())
+    return _scored(pairs, ISA_TYPES)
 
 
 def product_scores_savings(pairs: DataFrame) -> DataFrame:
-    return _scored(pairs, SAVINGS_TYPES, _savings_score())
+    return _scored(pairs, SAVINGS_TYPES)
 
 
 def score_expr() -> Column:
     """Score of any pair: 0 when refused or of an unknown type."""
     return F.when(F.col("refusal").isNotNull(), 0).otherwise(
-        F.coalesce(_account_score(), _isa_score(), _savings_score(), F.lit(0))).cast("int")
+        F.coalesce(_score(), F.lit(0))).cast("int")
 
 
 def product_scores(pairs: DataFrame) -> DataFrame:
     return pairs.select("customer_id", "product_id", "refusal", score_expr().alias("score"))
 
 
+def recommendation_reasons(pairs: DataFrame) -> DataFrame:
+    """Why each product suits a customer: the reasons behind every score above zero, in the order of the rules."""
+    reasons = _by_rule(lambda excluded, parts: F.array_compact(F.array(*[_first(part, 2) for part in parts])))
+    return pairs.where(score_expr() > 0).select("customer_id", "product_id", reasons.alias("reasons"))
+
+
 def recommend_products(pairs: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Per customer, the k best products scoring above zero, with catalogue details."""
     scored = pairs.select("customer_id", "product_id", score_expr().alias("score")).where(F.col("score") > 0)

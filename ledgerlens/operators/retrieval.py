@@ -40,15 +40,22 @@ def _clean_passage(p: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+def on_domain(domain: str) -> Column:
+    """Whether a page's ``url`` lies under ``domain`` or one of its subdomains."""
+    host, d = _host(), domain.lower()
+    return (host == d) | host.endswith("." + d)
+
+
+def passage_texts() -> Column:
+    """The paragraphs of a page's ``html`` as plain text, in order and without empty ones."""
+    body = F.regexp_replace(F.col("html"), BOILERPLATE_PATTERN, "")
+    return F.filter(F.transform(F.regexp_extract_all(body, F.lit(PARAGRAPH_PATTERN), 1), _clean_passage), lambda t: t != "")
+
+
 def site_passages(pages: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Paragraph passages of plain text from pages under ``domain`` (or its subdomains)."""
-    host = _host()
-    d = domain.lower()
-    body = F.regexp_replace(F.col("html"), BOILERPLATE_PATTERN, "")
-    paras = F.regexp_extract_all(body, F.lit(PARAGRAPH_PATTERN), 1)
-    kept = F.filter(F.transform(paras, _clean_passage), lambda t: t != "")
-    return (pages.where(F.col("html").isNotNull() & ((host == d) | host.endswith("." + d)))
-            .select("page_id", "url", F.posexplode(kept).alias("pos", "text"))
+    return (pages.where(F.col("html").isNotNull() & on_domain(domain))
+            .select("page_id", "url", F.posexplode(passage_texts()).alias("pos", "text"))
             .select("page_id", "url", (F.col("pos") + 1).cast("int").alias("passage_no"), "text",
                     F.size(F.split("text", " ")).cast("int").alias("n_words")))
 
@@ -162,6 +169,7 @@ def _unit(vec: Column) -> tuple[Column, Column]:
     return norm, F.transform(vec, lambda x: x.cast("double") / norm)
 
 
+ROUNDING = 1e-9  # more than a product of two unit vectors can be off
 _CANDIDATE_COLUMNS = {"session_id": object, "seq": "int64", "page_id": "int64", "similarity": "float64"}
 
 
@@ -174,18 +182,22 @@ def _block_top_k(k: int):
                 if len(row.q_vecs) == 0 or len(row.p_vecs) == 0:
                     continue
                 pids = np.asarray(row.p_ids, dtype=np.int64)
-                by_id = np.argsort(pids, kind="stable")
-                pids = pids[by_id]
-                pmat = np.stack(row.p_vecs)[by_id]
+                pmat = np.stack(row.p_vecs)
                 qmat = np.stack(row.q_vecs)
                 sims = qmat @ pmat.T
                 take = min(k, len(pids))
-                best = np.argsort(-sims, axis=1, kind="stable")[:, :take]
+                # A matrix product rounds equal vectors differently, so all that may belong to the
+                # best are compared again, each summed in the same order.
+                least = np.partition(sims, -take, axis=1)[:, -take] - ROUNDING
+                q, p = np.nonzero(sims >= least[:, None])
+                exact = (qmat[q] * pmat[p]).sum(axis=1)
+                order = np.lexsort((pids[p], -exact, q))
+                q, p, exact = q[order], p[order], exact[order]
+                best = np.arange(len(q)) - np.searchsorted(q, q) < k
                 parts.append(pd.DataFrame({
-                    "session_id": np.repeat(np.asarray(row.q_sessions, dtype=object), take),
-                    "seq": np.repeat(np.asarray(row.q_seqs, dtype=np.int64), take),
-                    "page_id": pids[best].reshape(-1),
-                    "similarity": np.take_along_axis(sims, best, axis=1).reshape(-1)}))
+                    "session_id": np.asarray(row.q_sessions, dtype=object)[q[best]],
+                    "seq": np.asarray(row.q_seqs, dtype=np.int64)[q[best]],
+                    "page_id": pids[p[best]], "similarity": exact[best]}))
             if parts:
                 yield pd.concat(parts, ignore_index=True)
             else:

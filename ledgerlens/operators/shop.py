@@ -6,8 +6,9 @@ Orders carry no price; every order is priced at the product's current price.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import MONEY, as_date, money
@@ -50,14 +51,21 @@ def orders_for_email(history: DataFrame, email: str) -> DataFrame:
     return history.where(F.col("email") == F.lit(email))
 
 
-def product_stock(products: DataFrame, terms: DataFrame) -> DataFrame:
+def _as_column(spark: SparkSession, values: DataFrame | Sequence[str], name: str) -> DataFrame:
+    """The different values of a list, or of the first column of a DataFrame."""
+    if not isinstance(values, DataFrame):
+        values = spark.createDataFrame([(v,) for v in values], f"{name} string")
+    return values.select(F.col(values.columns[0]).alias(name)).distinct()
+
+
+def product_stock(products: DataFrame, terms: DataFrame | Sequence[str]) -> DataFrame:
     """Products whose lower-cased name is LIKE %term% (``%`` and ``_`` in a term are wildcards).
 
-    ``terms`` is a one-column DataFrame of search terms. The terms batch is the
+    ``terms`` is a list or a one-column DataFrame of search terms. The terms batch is the
     small side of a nested-loop (pattern) join; Spark broadcasts it when its
     measured size is under the broadcast threshold.
     """
-    t = terms.select(F.col(terms.columns[0]).alias("term")).where(F.col("term").isNotNull()).distinct()
+    t = _as_column(products.sparkSession, terms, "term").where(F.col("term").isNotNull())
     pattern = F.concat(F.lit("%"), F.lower(F.col("term")), F.lit("%"))
     matches = F.like(F.lower(F.col("name")), pattern, F.lit(NO_ESCAPE))
     return (products.join(t, matches)
@@ -97,10 +105,10 @@ def _top_categories(k: int) -> Column:
 
 
 def user_shop_spending(users: DataFrame, orders: DataFrame, products: DataFrame, as_of,
-                       identifiers: DataFrame | None = None, k: int = 8) -> DataFrame:
+                       identifiers: DataFrame | Sequence[str] | None = None, k: int = 8) -> DataFrame:
     """Per user: 30-day total, order count and top k categories.
 
-    With ``identifiers`` (a one-column DataFrame), one row per identifier
+    With ``identifiers`` (a list or a one-column DataFrame), one row per identifier
     instead: an identifier holding ``@`` matches users by exact email, any
     other by exact user id; several matches are summed, none gives zeros.
     """
@@ -110,7 +118,7 @@ def user_shop_spending(users: DataFrame, orders: DataFrame, products: DataFrame,
     if identifiers is None:
         keyed = per_user_cat.withColumnRenamed("user_id", "key")
     else:
-        ids = identifiers.select(F.col(identifiers.columns[0]).alias("key")).distinct()
+        ids = _as_column(users.sparkSession, identifiers, "key")
         by_email = (ids.where(F.col("key").contains("@"))
                     .join(users.select(F.col("email").alias("key"), "user_id"), "key"))
         by_id = ids.where(~F.col("key").contains("@")).join(
@@ -123,7 +131,6 @@ def user_shop_spending(users: DataFrame, orders: DataFrame, products: DataFrame,
         F.sum("amount").cast(MONEY).alias("total"), F.sum("n").cast("bigint").alias("order_count"),
         _top_categories(k).alias("top_categories"))
     if identifiers is not None:
-        ids = identifiers.select(F.col(identifiers.columns[0]).alias("key")).distinct()
         per_key = ids.join(per_key, "key", "left").select(
             "key", F.coalesce(F.col("total"), F.lit(0)).cast(MONEY).alias("total"),
             F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint").alias("order_count"),

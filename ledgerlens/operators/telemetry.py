@@ -6,12 +6,15 @@ Logs may hold a call twice (identical rows); every statistic counts each
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import DEFAULT_MODEL_PRICE, MODEL_PRICES
 from ledgerlens.functions.ranking import global_row_number
 from ledgerlens.functions.stats import exact_median_p95
+from ledgerlens.sources.published import replace_table
 
 PREVIEW_CHARS = 500
 RECORD_COLUMNS = ["call_id", "ts", "session_id", "agent_name", "model", "input_tokens", "output_tokens",
@@ -198,11 +201,42 @@ def merge_session_meta(stored: DataFrame, batch_writes: DataFrame) -> DataFrame:
                  F.max("last_seq").alias("last_seq")))
 
 
-def merge_session_meta_table(spark, stored_path: str, batch_writes: DataFrame, output_path: str) -> DataFrame:
-    """Merge a batch of metadata writes into the table stored at ``stored_path``.
+def merge_session_meta_table(spark: SparkSession, table: str, batch_writes: DataFrame, storage: str) -> DataFrame:
+    """Merge a batch of metadata writes into a stored catalogue table, which is created if it is missing.
+
+    The table changes in one step once the merged rows are written below ``storage``, so a merge
+    that fails changes nothing and can be run again.
+    """
+    merged = merge_session_meta(spark.table(table), batch_writes) if spark.catalog.tableExists(table) else session_metadata(batch_writes)
+    return replace_table(spark, table, merged, storage)
+
+
+def session_report(session_events: DataFrame, llm_logs: DataFrame, tool_logs: DataFrame, verification: DataFrame,
+                   audit: DataFrame) -> DataFrame:
+    """One row per session of any of the three logs: who it served, what was refused, what failed and what it cost.
 
-    The merged table is written as a new version at ``output_path`` (the stored
-    version is left untouched, so a failed merge can simply be re-run).
+    Each log is first reduced to a row per session, then the rows are laid under one another and
+    added up once. ``verification`` and ``audit`` are the results of ``session_verification`` and
+    ``access_audit`` for the same events. Calls without a session count for ``unknown``.
     """
-    merge_session_meta(spark.read.parquet(stored_path), batch_writes).write.parquet(output_path)
-    return spark.read.parquet(output_path)
+    session = F.coalesce(F.col("session_id"), F.lit("unknown")).alias("session_id")
+    span = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    events = session_events.select(session, "seq", "ts", "kind").dropDuplicates(["session_id", "seq"])
+    calls = record_columns(llm_logs, previews=False).dropDuplicates(["call_id"])
+    tools = tool_logs.select("call_id", session, "ts", "success").dropDuplicates(["call_id"])
+    parts = [
+        events.groupBy("session_id").agg(*span, F.count_if(F.col("kind") == "search").alias("questions")),
+        session_metadata(session_events).where("meta_key = 'customer_id'").select(session, F.col("meta_value").alias("linked_customer_id")),
+        verification.groupBy(session).agg(F.max_by("verified_customer_id", "seq").alias("verified_customer_id")),
+        audit.groupBy(session).agg(F.count("*").alias("requests"), F.count_if(F.col("outcome") != "allowed").alias("refused_requests")),
+        calls.groupBy("session_id").agg(*span, F.count("*").alias("model_calls"), F.sum("total_tokens").alias("total_tokens"),
+                                        F.round(F.sum("cost_usd"), 8).alias("cost_usd")),
+        tools.groupBy("session_id").agg(*span, F.count("*").alias("tool_calls"), F.count_if(~F.col("success")).alias("tool_errors")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    return rows.groupBy("session_id").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("linked_customer_id").alias("linked_customer_id"),
+        F.max("verified_customer_id").alias("verified_customer_id"), total("requests"), total("refused_requests"), total("questions"),
+        total("model_calls"), total("total_tokens"), F.coalesce(F.sum("cost_usd"), F.lit(0.0)).alias("cost_usd"), total("tool_calls"),
+        total("tool_errors"))

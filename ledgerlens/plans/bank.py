@@ -6,6 +6,8 @@ tables it needs (with their declared schemas) and composes the operators.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from ledgerlens.operators import shop as sh
 from ledgerlens.operators import spending as sp
 from ledgerlens.operators import wellbeing as wb
 from ledgerlens.operators.features import PRIOR, TRAILING
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import Tables
 
 
@@ -299,3 +302,17 @@ def customer_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     """The shared customer-grain aggregate (demographics, account position, 90-day cash flow)
     that profile, wellbeing, recommendation and review jobs all derive from."""
     return _features(Tables(spark, folder), as_of)
+
+
+def recommendation_reasons(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return rc.recommendation_reasons(rc.eligibility(rc.recommendation_features(_features(t, as_of)), t.bank_products))
+
+
+def prepare_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the typed ledger, usable entries (``refused=false``) apart from refused ones; returns both."""
+    t = Tables(spark, folder)
+    path = output or f"{checkpoint_root(spark)}/ledger/run-{uuid.uuid4().hex}"
+    entries = fe.prepare_ledger(t.ledger_entries, t.accounts)
+    entries.withColumn("refused", F.col("refusal").isNotNull()).write.partitionBy("refused").parquet(path)
+    return spark.read.parquet(path).select(*entries.columns)

@@ -14,8 +14,11 @@ from ledgerlens.sources.tables import Tables
 DEFAULT_URL = "https://www.fernbank.example/help"
 
 
-def site_passages(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DOMAIN) -> DataFrame:
-    return rt.site_passages(Tables(spark, folder).site_pages, domain)
+def site_passages(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DOMAIN, output: str | None = None) -> DataFrame:
+    """Write the passage table for the search index and return it; ``output`` defaults to the shared checkpoint folder."""
+    path = output or f"{checkpoint_root(spark)}/site_passages/run-{uuid.uuid4().hex}"
+    rt.site_passages(Tables(spark, folder).site_pages, domain).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def search_passages(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DOMAIN) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import DEFAULT_AS_OF
@@ -14,8 +16,8 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
     return sh.order_history(t.shop_users, t.shop_products, t.shop_orders)
 
 
-def product_stock(spark: SparkSession, folder: str, terms: DataFrame) -> DataFrame:
-    """Products matching each term of a terms batch (a one-column DataFrame)."""
+def product_stock(spark: SparkSession, folder: str, terms: DataFrame | Sequence[str]) -> DataFrame:
+    """Products matching each term of a terms batch (a list or a one-column DataFrame)."""
     return sh.product_stock(Tables(spark, folder).shop_products, terms)
 
 
@@ -30,7 +32,7 @@ def shop_top_categories(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
 
 
 def user_shop_spending(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                       identifiers: DataFrame | None = None) -> DataFrame:
+                       identifiers: DataFrame | Sequence[str] | None = None) -> DataFrame:
     t = Tables(spark, folder)
     return sh.user_shop_spending(t.shop_users, t.shop_orders, t.shop_products, as_of, identifiers)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import customers as cu
 from ledgerlens.operators import telemetry as tm
 from ledgerlens.sources.tables import Tables
 
@@ -63,3 +64,9 @@ def telemetry_dashboard(spark: SparkSession, folder: str, latest_turns: int = 20
     tools = (tm.tool_stats(Tables(spark, folder).tool_call_logs)
              .agg(F.array_sort(F.collect_list(F.struct("*"))).alias("tools")))
     return summary.crossJoin(turns).crossJoin(tools)
+
+
+def session_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    verification = cu.session_verification(cu.lookups(t.session_events, t.customers)).checkpoint()
+    return tm.session_report(t.session_events, t.llm_call_logs, t.tool_call_logs, verification, cu.access_audit(t.session_events, verification))

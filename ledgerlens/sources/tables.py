@@ -84,6 +84,12 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> Tables:
+        """The same tables, but with ``rows`` in place of one of them."""
+        other = Tables(self.spark, self.folder)
+        other._cache = {**self._cache, name: rows}
+        return other
+
     def register_views(self, names: list[str] | None = None) -> None:
         """Register the tables as temporary views under their own names."""
         for name in names or list(SCHEMAS):

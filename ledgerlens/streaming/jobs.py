@@ -5,10 +5,11 @@ drops re-delivered records with keyed de-duplication state, and keeps its
 progress and state in a checkpoint folder, so it can be stopped and restarted
 at any point without losing or double-counting a record.
 
-Running aggregates are written as an append-only log of updates (one row per
-changed key and micro-batch, tagged with the batch id); the current table is
-the newest update of each key. A micro-batch that is replayed after a failure
-writes identical rows again, so the current table never double counts.
+Running results are kept as a current table: every micro-batch adds the rows it
+changed, and every COMPACT_EVERY-th one begins a new epoch with one row per key,
+so a reader meets a compacted table and a few changes, however long the stream
+has run. A micro-batch that is replayed after a failure writes identical rows
+again, so the current table never double counts.
 """
 
 from __future__ import annotations
@@ -36,18 +37,34 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _append_updates(path: str):
+COMPACT_EVERY = 50  # micro-batches
+
+
+def _newest(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One row per key: that with the highest ``order``."""
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _keep_current(path: str, keys: list[str], order: str = "batch_id", every: int | None = None):
+    """Write each micro-batch's changed rows; the first one of an epoch also takes over the last epoch's table."""
+    every = every or COMPACT_EVERY
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        epoch = batch_id // every
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if epoch and batch_id % every == 0:
+            rows = _newest(rows.unionByName(batch.sparkSession.read.parquet(f"{path}/epoch={epoch - 1}")), keys, order)
+        rows.write.mode("append").parquet(f"{path}/epoch={epoch}")
     return write
 
 
-def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current table from an update log: each key's row from its newest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def current_table(spark: SparkSession, path: str, keys: list[str], order: str = "batch_id") -> DataFrame:
+    """The table that a stream keeps at ``path``, as of its last finished micro-batch; only the newest epoch is read."""
+    rows = spark.read.parquet(path)
+    newest = rows.agg(F.max("epoch")).first()[0]
+    return _newest(rows.where(F.col("epoch") == newest).drop("epoch"), keys, order).drop("batch_id")
 
 
 # --- model-call records ------------------------------------------------------------
@@ -78,13 +95,13 @@ def stream_session_totals(spark: SparkSession, source: str, updates: str, checkp
                    F.sum("cost_usd").alias("cost_sum"),
                    F.sum(F.col("latency_ms").cast("decimal(18,3)")).alias("latency_sum")))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_updates(updates)))
+              .foreachBatch(_keep_current(updates, ["session_id"])))
     return _run(writer, available_now)
 
 
 def session_totals(spark: SparkSession, updates: str) -> DataFrame:
     """The current per-session totals, in the same form as the batch per-session costs."""
-    cur = latest_updates(spark, updates, ["session_id"])
+    cur = current_table(spark, updates, ["session_id"])
     return cur.select("session_id", F.col("calls").cast("bigint").alias("calls"),
                       F.col("input_tokens").cast("bigint").alias("input_tokens"),
                       F.col("output_tokens").cast("bigint").alias("output_tokens"),
@@ -106,12 +123,12 @@ def stream_tool_stats(spark: SparkSession, source: str, updates: str, checkpoint
                   F.sum(F.col("duration_ms").cast("decimal(18,3)")).alias("duration_sum"),
                   F.count("duration_ms").alias("durations")))
     writer = (stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_updates(updates)))
+              .foreachBatch(_keep_current(updates, ["tool_name"])))
     return _run(writer, available_now)
 
 
 def tool_totals(spark: SparkSession, updates: str) -> DataFrame:
-    cur = latest_updates(spark, updates, ["tool_name"])
+    cur = current_table(spark, updates, ["tool_name"])
     mean = F.when(F.col("durations") > 0, F.round(F.col("duration_sum") / F.col("durations"), 2))
     return cur.select("tool_name", F.col("calls").cast("bigint").alias("calls"),
                       F.col("successes").cast("bigint").alias("successes"),
@@ -196,9 +213,30 @@ def stream_session_verification(spark: SparkSession, source: str, customers: Dat
     result = lookups.groupBy("session_id").applyInPandasWithState(
         _session_folder()[1], VERIFY_OUT, VERIFY_STATE, "update", GroupStateTimeout.NoTimeout)
     writer = (result.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_updates(updates)))
+              .foreachBatch(_keep_current(updates, ["session_id", "seq"])))
     return _run(writer, available_now)
 
 
 def session_verification_state(spark: SparkSession, updates: str) -> DataFrame:
-    return latest_updates(spark, updates, ["session_id", "seq"])
+    return current_table(spark, updates, ["session_id", "seq"])
+
+
+# --- session metadata ---------------------------------------------------------------
+
+def stream_session_metadata(spark: SparkSession, source: str, table: str, checkpoint: str,
+                            files_per_trigger: int | None = None, available_now: bool = True):
+    """Keep every session's current metadata as events stream in: the write with the highest seq wins.
+
+    Late and repeated writes change nothing, so no state is needed besides the table itself.
+    """
+    def latest(batch: DataFrame, batch_id: int) -> None:
+        write(tm.session_metadata(batch), batch_id)
+
+    write = _keep_current(table, ["session_id", "meta_key"], "last_seq")
+    events = _stream(spark, source, "session_events", files_per_trigger)
+    return _run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(latest), available_now)
+
+
+def current_session_metadata(spark: SparkSession, table: str) -> DataFrame:
+    """The table of ``stream_session_metadata`` as of its last finished micro-batch: equal to ``session_metadata`` of all events read."""
+    return current_table(spark, table, ["session_id", "meta_key"], "last_seq")

@@ -7,7 +7,7 @@ from ledgerlens.operators import features as fe
 from ledgerlens.operators import life_events as le
 from ledgerlens.plans import bank
 from tests.conftest import data_dir
-from tests.helpers import account, entry, rows, table
+from tests.helpers import account, customer, entry, rows, table
 
 AS_OF = "2024-12-31"
 
@@ -49,8 +49,7 @@ def test_event_order_evidence_and_windfall_precedence(spark):
     got = rows(le.life_events(_entries(spark, items)))
     assert [e["event"] for e in got] == ["house_purchase", "childcare", "windfall", "retirement"]
     house = got[0]["evidence"]
-    assert [(str(e["entry_date"]), float(e["amount"])) for e in house] == [("2024-11-01", -950.0),
-                                                                          ("2024-12-05", -300.0)]
+    assert [(str(e["entry_date"]), float(e["amount"])) for e in house] == [("2024-12-05", -300.0), ("2024-11-01", -950.0)]
     assert got[1]["confidence"] == "Medium" and got[1]["evidence"] == []
     assert [float(e["amount"]) for e in got[3]["evidence"]] == [-70.0, -60.0, -50.0]
 
@@ -106,3 +105,15 @@ def test_events_without_evidence_gather_no_entries(spark, tiny):
     assert "collect_list" not in plan
     same = le.life_events(entries).drop("evidence")
     assert fired.exceptAll(same).isEmpty() and same.exceptAll(fired).isEmpty()
+
+
+def test_mortgage_debit_comes_last(spark):
+    entries = [entry("A1", "2024-12-01", -900.0, "Mortgage payment"), entry("A1", "2024-12-05", -50.0, "Conveyancing fee"),
+               entry("A1", "2024-11-01", None, "Stamp duty"), entry("A1", "2024-12-20", None, "fees", "Childcare")]
+    accounts = table(spark, "accounts", [account("A1", "C1", "current", 1.0)])
+    ledger = table(spark, "ledger_entries", entries)
+    found = rows(le.life_events(fe.customer_transactions(ledger, accounts, "2024-12-31", 90)))
+    house = next(r for r in found if r["event"] == "house_purchase")
+    assert house["evidence"][-1]["description"] == "Mortgage payment"
+    flow = rows(fe.monthly_cashflow(table(spark, "customers", [customer("C1")]), accounts, ledger, "2024-12-31"))
+    assert flow[0]["has_childcare"]

@@ -110,3 +110,13 @@ def test_questions_with_a_vector_and_no_text_are_answered(spark):
                                    "session_id string, seq long, kind string, query_text string, query_vec array<float>")
     pages = spark.createDataFrame([(7, [1.0, 0.0]), (8, [0.0, 1.0])], "page_id long, embedding array<float>")
     assert [(r.seq, r.page_id) for r in rt.vector_top_k(rt.question_vectors(events), pages, k=1).collect()] == [(1, 7)]
+
+
+def test_equal_vectors_rank_by_page(spark):
+    # Made-up vectors: 251 pages with the same embedding, and some others.
+    rng = np.random.default_rng(4)
+    same, other = rng.normal(size=32).tolist(), rng.normal(size=(40, 32)).tolist()
+    pages = spark.createDataFrame([(i, same if i < 251 else other[i - 251]) for i in range(291)], "page_id long, embedding array<float>").repartition(7)
+    near = [(f"s{i}", i, (np.array(same) + rng.normal(size=32) * 0.3).tolist()) for i in range(50)]
+    found = rt.vector_top_k(spark.createDataFrame(near, "session_id string, seq long, query_vec array<float>"), pages, 5, block_rows=60).collect()
+    assert len(found) == 250 and all(r.page_id == r["rank"] - 1 for r in found)

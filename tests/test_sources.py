@@ -168,3 +168,18 @@ def test_run_sql_accepts_only_queries(spark):
 def test_guard_reads_very_long_literals(spark):
     long = spark.range(1).selectExpr("concat(\"SELECT '\", repeat('x', 1000000), \"' AS a\") AS s")
     assert long.select(adhoc.guard_reason_column("s").alias("r")).first()["r"] is None
+
+
+@pytest.mark.parametrize(("sql", "runs"), [
+    ("SELECT 'a reflect b'", True),
+    ("SELECT IDENTIFIER('ref' || 'lect')('java.util.UUID', 'randomUUID')", False),
+    ("SELECT (SELECT java_method('java.util.UUID', 'randomUUID'))", False),
+    ("WITH t AS (SELECT try_reflect('java.util.UUID', 'randomUUID')) SELECT 1 FROM t", False),
+    ("SELECT id FROM range(3) WHERE id IN (SELECT length(reflect('java.util.UUID', 'randomUUID')))", False),
+])
+def test_java_code_is_refused_under_any_name(spark, sql, runs):
+    if runs:
+        assert adhoc.run_sql(spark, sql).count() == 1
+    else:
+        with pytest.raises(adhoc.RefusedStatement):
+            adhoc.run_sql(spark, sql)
