@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import U, Sums, as_bytes, joined_runs, mix, numbered, slices
+from ledgerlens.llm.text import U, Sums, as_bytes, joined_runs, marked, mix, numbered, slices
 
 REACH = 168  # strings around one anchor start at most so far before it
 BLOCK = 16
@@ -213,8 +213,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     texts = docs.select("_row", F.col(text).alias("text"))
     splitters = _splitters(texts, length)
     hits = _repeated(texts, "text", splitters, lambda part: _text_suffixes(part, length))
-    hits = hits.groupBy("_row").agg(F.collect_list(F.struct("at", "more")).alias("hits"))
-    around = numbered(texts.join(hits, "_row").mapInArrow(_surroundings(length), (
+    hits = hits.groupBy("_row").agg(F.collect_list(F.struct("at", "more")).alias("hits")).checkpoint()
+    around = numbered(marked(texts, hits).join(hits, "_row").mapInArrow(_surroundings(length), (
         "text_row long, start long, stop long, anchor long, near long, far long, part binary"))).checkpoint()
     found = [around.where("length(part) = 0").select("text_row", "start", "stop")]
     open_ = around.where("length(part) > 0")
@@ -245,7 +245,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, text: str = "t
     rows; other columns are ignored.
     """
     docs = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
-    ranges = repeated_spans(docs, length).groupBy("_row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    ranges = repeated_spans(docs, length).groupBy("_row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).checkpoint()
 
     def cut(batches):
         for part in slices(batches, "text"):
@@ -269,4 +269,6 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, text: str = "t
                                              names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][: 5 + with_kept])
 
     kind = f"id {docs.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return docs.join(ranges, "_row", "left").mapInArrow(cut, kind + ", kept binary" * with_kept).withColumnRenamed("id", key)
+    # Texts that lose nothing take no part in the join.
+    rows = marked(docs, ranges).join(ranges, "_row", "left").unionByName(marked(docs, ranges, others=True), allowMissingColumns=True)
+    return rows.mapInArrow(cut, kind + ", kept binary" * with_kept).withColumnRenamed("id", key)

@@ -36,6 +36,24 @@ def kept_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return numbered(whole).join(rows.select("_row"), "_row", "left_semi").select("_doc.*")
 
 
+MARKS = 1 << 25  # bits that mark rows (4 MB); where two share a bit, one is marked in vain
+
+
+def marked(docs: DataFrame, rows: DataFrame, others: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``_row`` may be in ``rows``, or with ``others`` all that are left.
+
+    A bitmap of fixed size is broadcast, so that rows without a partner can stay out of a join.
+    All of ``rows`` are found, and some more where bits are shared.
+    """
+    place = F.pmod(F.xxhash64("_row"), F.lit(MARKS)) + 1
+    bits = rows.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket", "left")
+            .where(~found if others else found).select(*docs.columns))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each come to at most ``most`` bytes; one longer text stands alone."""
     for batch in batches:
