@@ -31,8 +31,8 @@ from ledgerlens.llm.text import as_bytes, joined_runs, numbered, slices, span_ha
 from ledgerlens.session import checkpoint_root
 
 FREQUENT = 1 << 19  # also the most links that are broadcast
-KNOWN = 250_000  # runs that a worker remembers before it starts anew
-TOGETHER = 50  # new runs that are encoded as one text
+KNOWN = 200_000  # runs that a worker remembers before it starts anew
+TOGETHER, AT_ONCE = 50, 10_000  # new runs that are encoded as one text, and that are aligned at once
 BATCH_BYTES, BATCH_LINKS = 2 << 20, 1 << 19
 B_IDS = (1 << 32) - 1  # a link is one number: A's id in the upper half, B's in the lower
 
@@ -151,10 +151,10 @@ class Aligner:
             self.known.clear()
         keys = hashes.tolist()
         new = [n for n, h in enumerate(keys) if h not in self.known]
-        if new:
-            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
-            raw = data.tobytes()
-            self._learn([keys[n] for n in new], [raw[a:b].decode() for a, b in spans])
+        for n in range(0, len(new), AT_ONCE):
+            some = new[n : n + AT_ONCE]
+            spans = zip(starts[example[some]].tolist(), ends[example[some]].tolist())
+            self._learn([keys[i] for i in some], [data[a:b].tobytes().decode() for a, b in spans])
         found = [self.known[h] for h in keys]
         sizes = np.array([(len(f[1]) // 8, f[2], f[3]) for f in found], np.int64).reshape(-1, 3)
         sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(sizes[run], axis=0)])
