@@ -22,7 +22,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import U, Sums, as_bytes, joined_runs, marked, mix, numbered, slices
@@ -33,10 +33,21 @@ SAMPLE = 64  # one text of so many helps to choose the splitters; they decide ba
 SUFFIX = np.dtype([("lead", "<u8"), ("rest", "<u4"), ("row", "<i8"), ("at", "<u4"), ("more", "<u4")])
 CORE, WHOLE = 0, 1
 SPEAKS, KNOWN = 1 << 30, 1 << 31  # flags in ``more``
-DEALT = "bucket int, settled boolean, suffixes binary"
+SENT = np.dtype([(n, "<u4" if n == "row" else SUFFIX[n]) for n in SUFFIX.names])  # the upper half of row numbers is sent once
+DEALT = "bucket int, settled boolean, high long, suffixes binary"
 HITS = "_row long, at long, more long"
 
 
+def _pair(high: str, low: str) -> Column:
+    """Two numbers below 2^31 as one, which takes a quarter of the room of a struct."""
+    return F.shiftleft(high, 32).bitwiseOR(F.col(low))
+
+
+def _apart(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    both = lists.flatten().to_numpy()
+    return both >> 32, both & 0xFFFFFFFF
+
+
 def _anchor_size(length: int) -> int:
     return max(length - REACH, length // 4, 1)
 
@@ -89,22 +100,22 @@ def _text_suffixes(part: pa.RecordBatch, length: int) -> np.ndarray:
 def _dealt(batches, column: str, splitters: np.ndarray, keys):
     """Suffixes by bucket; those repeated within one slice are settled here and sent on once."""
     for part in slices(batches, column):
-        found = keys(part)
-        if not len(found):
-            continue
-        found = found[np.lexsort((found["rest"], found["lead"]))]
-        new = np.append(True, (found["lead"][1:] != found["lead"][:-1]) | (found["rest"][1:] != found["rest"][:-1]))
-        alone = new & np.append(new[1:], True)
-        settled, sent = found[~new], found[new]
-        sent["more"][~alone[new]] |= KNOWN
-        bucket = np.searchsorted(splitters, sent["lead"], "right")
-        cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        numbers, parts = bucket[cuts].tolist(), [x.tobytes() for x in np.split(sent, cuts[1:])]
-        known = [False] * len(parts)
-        if len(settled):
-            numbers, parts, known = [*numbers, int(settled["rest"].sum() % (len(splitters) + 1))], [*parts, settled.tobytes()], [*known, True]
-        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(known), pa.array(parts, pa.binary())],
-                                         names=["bucket", "settled", "suffixes"])
+        every = keys(part)
+        for high in np.unique(every["row"] >> 32).tolist():  # mostly one
+            found = every[every["row"] >> 32 == high]
+            found = found[np.lexsort((found["rest"], found["lead"]))]
+            new = np.append(True, (found["lead"][1:] != found["lead"][:-1]) | (found["rest"][1:] != found["rest"][:-1]))
+            alone = new & np.append(new[1:], True)
+            settled, sent = found[~new].astype(SENT), found[new].astype(SENT)
+            sent["more"][~alone[new]] |= KNOWN
+            bucket = np.searchsorted(splitters, sent["lead"], "right")
+            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            numbers, parts = bucket[cuts].tolist(), [x.tobytes() for x in np.split(sent, cuts[1:])]
+            known = [False] * len(parts)
+            if len(settled):
+                numbers, parts, known = [*numbers, int(settled["rest"].sum() % (len(splitters) + 1))], [*parts, settled.tobytes()], [*known, True]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(known), pa.array([high] * len(parts), pa.int64()),
+                                              pa.array(parts, pa.binary())], names=["bucket", "settled", "high", "suffixes"])
 
 
 def _hits(batches):
@@ -112,8 +123,9 @@ def _hits(batches):
     found = []
     answer = lambda x: pa.RecordBatch.from_arrays([pa.array(x[c].astype(np.int64)) for c in ("row", "at", "more")], names=["_row", "at", "more"])
     for batch in batches:
-        for settled, part in zip(batch.column("settled").to_pylist(), batch.column("suffixes").to_pylist()):
-            part = np.frombuffer(part, SUFFIX)
+        for settled, high, part in zip(*(batch.column(c).to_pylist() for c in ("settled", "high", "suffixes"))):
+            part = np.frombuffer(part, SENT).astype(SUFFIX)
+            part["row"] |= high << 32
             if settled:
                 yield answer(part)
             else:
@@ -157,7 +169,7 @@ def _surroundings(length: int):
             data, offsets = as_bytes(part.column("text"))
             lists = part.column("hits")
             text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-            at, more = (lists.flatten().field(c).to_numpy() for c in ("at", "more"))
+            at, more = _apart(lists)
             order = np.lexsort((-more, at, text))  # of an anchor with both hits, the whole one comes first
             text, at, more = text[order], at[order], more[order]
             one = np.append(True, (text[1:] != text[:-1]) | (at[1:] != at[:-1]))[: len(at)]
@@ -213,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     texts = docs.select("_row", F.col(text).alias("text"))
     splitters = _splitters(texts, length)
     hits = _repeated(texts, "text", splitters, lambda part: _text_suffixes(part, length))
-    hits = hits.groupBy("_row").agg(F.collect_list(F.struct("at", "more")).alias("hits")).checkpoint()
+    hits = hits.groupBy("_row").agg(F.collect_list(_pair("at", "more")).alias("hits")).checkpoint()
     around = numbered(marked(texts, hits).join(hits, "_row").mapInArrow(_surroundings(length), (
         "text_row long, start long, stop long, anchor long, near long, far long, part binary"))).checkpoint()
     found = [around.where("length(part) = 0").select("text_row", "start", "stop")]
@@ -245,7 +257,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, text: str = "t
     rows; other columns are ignored.
     """
     docs = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
-    ranges = repeated_spans(docs, length).groupBy("_row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).checkpoint()
+    ranges = repeated_spans(docs, length).groupBy("_row").agg(F.collect_list(_pair("start", "stop")).alias("spans")).checkpoint()
 
     def cut(batches):
         for part in slices(batches, "text"):
@@ -253,7 +265,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, text: str = "t
             lists = part.column("spans")
             size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
             begin = np.repeat(offsets[:-1], size)
-            start, stop = (begin + lists.flatten().field(c).to_numpy() for c in ("start", "stop"))
+            start, stop = (begin + x for x in _apart(lists))
             change = np.bincount(start, minlength=len(data) + 1) - np.bincount(stop, minlength=len(data) + 1)
             gone = np.cumsum(change)[:-1] > 0
             opened = gone.copy()
