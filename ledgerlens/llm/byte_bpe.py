@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,6 +26,7 @@ from ledgerlens.llm.text import WHITE, Known, as_bytes, joined_runs, slices, spa
 # The split pattern that belongs to the published rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 12 << 20
+LONG = 400  # bytes of a word that is merged by itself
 NONE = np.int64(1 << 40)
 
 
@@ -47,6 +49,10 @@ class Vocabulary:
         self.pairs = np.array([p for p, _ in pairs] + [2**62], np.int64)
         self.merged = np.array([r for _, r in pairs] + [NONE], np.int64)
 
+    @cached_property
+    def merges(self) -> dict[int, int]:
+        return dict(zip(self.pairs[:-1].tolist(), self.merged[:-1].tolist()))
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge, or NONE."""
         wanted = left << 32 | right
@@ -119,6 +125,46 @@ def replay(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tup
     return token[:-1][alive], np.concatenate([[0], np.cumsum(counts)])
 
 
+def replay_long(vocabulary: Vocabulary, word: bytes) -> list[int]:
+    """The token ids of one word, merged place by place from a heap of (rank, place).
+
+    ``replay`` handles one place of each word at a time, which takes too long for a long word.
+    """
+    start = vocabulary.byte[np.frombuffer(word, np.uint8)]
+    token, size, merges = start.tolist(), len(word), vocabulary.merges
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    ranks = vocabulary.rank(start[:-1], start[1:])
+    some = np.flatnonzero(ranks < NONE)
+    queue = (ranks[some] << 32 | some).tolist()
+    heapify(queue)
+    while queue:
+        rank, at = divmod(heappop(queue), 1 << 32)
+        gone = after[at]
+        if token[at] < 0 or gone >= size or merges.get(token[at] << 32 | token[gone]) != rank:
+            continue  # one of the two has been merged since
+        token[at], token[gone], after[at] = rank, -1, after[gone]
+        if after[at] < size:
+            before[after[at]] = at
+        for left, right in ((before[at], at), (at, after[at])):
+            if left >= 0 and right < size and (new := merges.get(token[left] << 32 | token[right])) is not None:
+                heappush(queue, new << 32 | left)
+    return [t for t in token if t >= 0]
+
+
+def encode_words(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words end to end, and where each word's ids begin."""
+    short = [w if len(w) <= LONG else b"" for w in words]
+    ids, at = replay(vocabulary, np.frombuffer(b"".join(short), np.uint8), np.concatenate([[0], np.cumsum([len(w) for w in short], dtype=np.int64)]))
+    long = [n for n, w in enumerate(words) if len(w) > LONG]
+    if not long:
+        return ids, at
+    sizes, parts = np.diff(at), np.split(ids, at[long])
+    for place, n in enumerate(long):
+        found = np.array(replay_long(vocabulary, words[n]), np.int64)
+        parts[place], sizes[n] = np.concatenate([parts[place], found]), len(found)
+    return np.concatenate(parts), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def blank_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cuts where white space begins: no match of the split pattern spans such a place.
 
@@ -154,8 +200,7 @@ def encode_texts(vocabulary: Vocabulary, column: pa.Array) -> tuple[np.ndarray,
             for piece in found:
                 pieces.append(number.setdefault(piece, len(number)))
         words = [w.encode() for w in number]
-        ids, at = replay(vocabulary, np.frombuffer(b"".join(words), np.uint8),
-                         np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)]))
+        ids, at = encode_words(vocabulary, words)
         pieces = np.array(pieces, np.int64)
         ids, begins = joined_runs(ids, at[pieces], np.diff(at)[pieces])
         return ids, begins[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
