@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK, INNER = "\x01", "\x02"
+BLOCK = 128  # parts; an even number, as every second one is a match
 SPAN = "struct<kind:int,start:int,stop:int,body:string>"
 
 
@@ -29,17 +30,30 @@ def matches(text: Column, kind: int, pattern: str, replacement: str = "$0") -> C
     ``replacement`` may put INNER into the match (written with its groups, all of it kept).
     """
     parts = F.split(F.regexp_replace(text, pattern, MARK + replacement + MARK), MARK)
-    state = F.struct(F.lit(0).alias("at"), F.lit(0).alias("n"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    none = F.array().cast(f"array<{SPAN}>")
+    size = lambda part: F.length(part) - F.when(part.contains(INNER), 1).otherwise(0)
 
     def step(s: Column, part: Column) -> Column:
-        size = F.length(part) - F.when(part.contains(INNER), 1).otherwise(0)
-        span = F.struct(F.lit(kind).alias("kind"), s["at"].alias("start"), (s["at"] + size).alias("stop"),
-                        F.substring_index(part, INNER, -1).alias("body"))
-        return F.struct((s["at"] + size).alias("at"), (s["n"] + 1).alias("n"),
-                        F.when(s["n"] % 2 == 1, F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found"))
-
-    none = F.array().cast(f"array<{SPAN}>")
-    return F.when(F.size(parts) > 1, F.aggregate(parts, state, step, lambda s: s["found"])).otherwise(none)
+        stop = s["at"] + size(part)
+        span = F.struct(F.lit(kind).alias("kind"), s["at"].alias("start"), stop.alias("stop"), F.substring_index(part, INNER, -1).alias("body"))
+        return F.struct(stop.alias("at"), (~s["inside"]).alias("inside"),
+                        F.when(s["inside"], F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found"))
+
+    def spans_of(some: Column, at: Column) -> Column:
+        return F.aggregate(some, F.struct(at.alias("at"), F.lit(False).alias("inside"), none.alias("found")), step, lambda s: s["found"])
+
+    # Each step copies the spans before it, so a text with many matches is taken a block of parts at a time.
+    def block(n: Column) -> Column:
+        return F.slice(parts, n * BLOCK + 1, F.lit(BLOCK))
+
+    def place(s: Column, n: Column) -> Column:
+        return F.struct(F.aggregate(block(n), s["at"], lambda at, part: at + size(part)).alias("at"),
+                        F.concat(s["blocks"], F.array(F.struct(n.alias("n"), s["at"].alias("at")))).alias("blocks"))
+
+    blocks = F.aggregate(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")),
+                         F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<n:int,at:int>>").alias("blocks")), place, lambda s: s["blocks"])
+    many = F.flatten(F.transform(blocks, lambda b: spans_of(block(b["n"]), b["at"])))
+    return F.when(F.size(parts) == 1, none).when(F.size(parts) <= BLOCK, spans_of(parts, F.lit(0))).otherwise(many)
 
 
 def masked(text: Column, spans: Column) -> Column:
