@@ -33,7 +33,7 @@ SAMPLE = 64  # one text of so many helps to choose the splitters; they decide ba
 SUFFIX = np.dtype([("lead", "<u8"), ("rest", "<u4"), ("row", "<i8"), ("at", "<u4"), ("more", "<u4")])
 CORE, WHOLE = 0, 1
 SPEAKS, KNOWN = 1 << 30, 1 << 31  # flags in ``more``
-SENT = np.dtype([(n, "<u4" if n == "row" else SUFFIX[n]) for n in SUFFIX.names])  # the upper half of row numbers is sent once
+SENT = np.dtype([(n, "<u4" if n == "row" else SUFFIX[n]) for n in SUFFIX.names])  # where all row numbers share their upper half, it is sent once
 DEALT = "bucket int, settled boolean, high long, suffixes binary"
 HITS = "_row long, at long, more long"
 
@@ -100,22 +100,24 @@ def _text_suffixes(part: pa.RecordBatch, length: int) -> np.ndarray:
 def _dealt(batches, column: str, splitters: np.ndarray, keys):
     """Suffixes by bucket; those repeated within one slice are settled here and sent on once."""
     for part in slices(batches, column):
-        every = keys(part)
-        for high in np.unique(every["row"] >> 32).tolist():  # mostly one
-            found = every[every["row"] >> 32 == high]
-            found = found[np.lexsort((found["rest"], found["lead"]))]
-            new = np.append(True, (found["lead"][1:] != found["lead"][:-1]) | (found["rest"][1:] != found["rest"][:-1]))
-            alone = new & np.append(new[1:], True)
-            settled, sent = found[~new].astype(SENT), found[new].astype(SENT)
-            sent["more"][~alone[new]] |= KNOWN
-            bucket = np.searchsorted(splitters, sent["lead"], "right")
-            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-            numbers, parts = bucket[cuts].tolist(), [x.tobytes() for x in np.split(sent, cuts[1:])]
-            known = [False] * len(parts)
-            if len(settled):
-                numbers, parts, known = [*numbers, int(settled["rest"].sum() % (len(splitters) + 1))], [*parts, settled.tobytes()], [*known, True]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(known), pa.array([high] * len(parts), pa.int64()),
-                                              pa.array(parts, pa.binary())], names=["bucket", "settled", "high", "suffixes"])
+        found = keys(part)
+        if not len(found):
+            continue
+        high = np.unique(found["row"] >> 32)
+        high, kind = (int(high[0]), SENT) if len(high) == 1 else (-1, SUFFIX)
+        found = found[np.lexsort((found["rest"], found["lead"]))]
+        new = np.append(True, (found["lead"][1:] != found["lead"][:-1]) | (found["rest"][1:] != found["rest"][:-1]))
+        alone = new & np.append(new[1:], True)
+        settled, sent = found[~new].astype(kind), found[new].astype(kind)
+        sent["more"][~alone[new]] |= KNOWN
+        bucket = np.searchsorted(splitters, sent["lead"], "right")
+        cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        numbers, parts = bucket[cuts].tolist(), [x.tobytes() for x in np.split(sent, cuts[1:])]
+        known = [False] * len(parts)
+        if len(settled):
+            numbers, parts, known = [*numbers, int(settled["rest"].sum() % (len(splitters) + 1))], [*parts, settled.tobytes()], [*known, True]
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(known), pa.array([high] * len(parts), pa.int64()),
+                                          pa.array(parts, pa.binary())], names=["bucket", "settled", "high", "suffixes"])
 
 
 def _hits(batches):
@@ -124,8 +126,8 @@ def _hits(batches):
     answer = lambda x: pa.RecordBatch.from_arrays([pa.array(x[c].astype(np.int64)) for c in ("row", "at", "more")], names=["_row", "at", "more"])
     for batch in batches:
         for settled, high, part in zip(*(batch.column(c).to_pylist() for c in ("settled", "high", "suffixes"))):
-            part = np.frombuffer(part, SENT).astype(SUFFIX)
-            part["row"] |= high << 32
+            part = np.frombuffer(part, SENT if high >= 0 else SUFFIX).astype(SUFFIX)
+            part["row"] |= max(high, 0) << 32
             if settled:
                 yield answer(part)
             else:
