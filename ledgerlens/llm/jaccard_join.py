@@ -8,8 +8,9 @@ then expanded and their members verified on their full sets.
 
 A large group of copies would still make a quadratic number of pairs. The result asks
 only who is connected, so each shingle's list is first compared with a few pivots of its
-own, which connects most of it; after that only pairs whose ends are not yet connected
-are compared, and all of those are that share enough of their prefixes.
+own: its most central texts, which connect nearly all of it. After that only pairs whose
+ends are not yet connected are compared, and all of those are that share enough of their
+prefixes.
 """
 
 from __future__ import annotations
@@ -149,6 +150,18 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, pe
     return both.where(100 * F.col("common") >= percent * union).select("a", "b").checkpoint()
 
 
+def _pivots(lists: DataFrame) -> DataFrame:
+    """PIVOTS entries of each shingle's list, the one of most ``weight`` in each share of the texts.
+
+    The weight is high where a text's prefix is known from many other texts. Such a text has
+    few changes of its own, so most of its group is close to it.
+    """
+    share = F.pmod(F.xxhash64("g"), F.lit(PIVOTS))
+    entry = F.struct("weight", "g", "n")
+    return lists.groupBy("shingle").agg(
+        F.array_compact(F.array(*[F.max(F.when(share == i, entry)) for i in range(PIVOTS)])).alias("pivots"))
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id",
                           words: int = 5, percent: int = 80) -> DataFrame:
     """Texts connected by links between sets with Jaccard similarity of at least ``percent`` / 100.
@@ -179,14 +192,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     members = members.join(groups, "look").select("_row", "g", "n", "prefix").checkpoint()
 
     lists = members.where("_row = g").select("g", "n", F.explode("prefix").alias("shingle"))
-    shared = lists.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
+    shared = lists.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     lists = lists.join(shared, "shingle").checkpoint()
     reach = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
-    order = lambda salt: F.struct(F.xxhash64("g", F.lit(salt)).alias("o"), F.col("g").alias("p"), F.col("n").alias("m"))
-    pivots = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min(order(i)) for i in range(PIVOTS)])).alias("pivots"))
-    near = (lists.join(pivots, "shingle").select("g", "n", F.explode("pivots").alias("v"))
-            .select("g", "n", F.col("v.p").alias("p"), F.col("v.m").alias("m")).where(reach).where("g <> p")
+    known = F.sum(F.log2("times")) / (F.col("n") * (100 - percent) / 100 + 1)
+    weights = lists.groupBy("g", "n").agg(known.alias("weight")).drop("n")
+    near = (lists.join(_pivots(lists.join(weights, "g")), "shingle").select("g", "n", F.explode("pivots").alias("v"))
+            .select("g", "n", F.col("v.g").alias("p"), F.col("v.n").alias("m")).where(reach).where("g <> p")
             .groupBy("g", "n", "p", "m").agg(F.count("*").alias("common")).where(_possible(F.col("common"), percent)).select("g", "p"))
     stars = (members.select(F.col("_row").alias("a"), "g").join(near, "g").select("a", F.col("p").alias("b"))
              .unionByName(members.where("_row <> g").select(F.col("_row").alias("a"), F.col("g").alias("b"))))
@@ -208,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     left = cells.select(F.col("_row").alias("a"), "g", "c")
     right = cells.select(F.col("_row").alias("b"), F.col("g").alias("p"), F.col("c").alias("d"))
     rest = apart.unionByName(inside).distinct().join(left, ["g", "c"]).join(right, ["p", "d"]).select("a", "b")
-    more = _verified(rest.join(links, ["a", "b"], "left_anti"), rows, docs, words, percent)
+    more = _verified(rest, rows, docs, words, percent)
 
     whole = connected_components(links.unionByName(more))
     classes = (filled.groupBy(*same).agg(F.min("_row").alias("node")).join(whole, "node", "left")
