@@ -191,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     groups = members.groupBy("look").agg(F.min("_row").alias("g"))
     members = members.join(groups, "look").select("_row", "g", "n", "prefix").checkpoint()
 
-    lists = members.where("_row = g").select("g", "n", F.explode("prefix").alias("shingle"))
+    lists = members.where("_row = g").select("g", "n", F.posexplode("prefix").alias("i", "shingle"))
     shared = lists.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     lists = lists.join(shared, "shingle").checkpoint()
     reach = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
@@ -208,13 +208,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     cells = (members.select("_row", "g", "n").join(joined.withColumnRenamed("node", "_row"), "_row", "left")
              .withColumn("c", F.coalesce("component", "_row")).drop("component").checkpoint())
-    spread = lists.select("g", "shingle").join(cells.select("g", "n", "c").distinct(), "g")
+    spread = lists.select("g", "i", "shingle").join(cells.select("g", "n", "c").distinct(), "g")
     open_ = (spread.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c").alias("high"))
              .where("low < high").select("shingle"))
-    spread = spread.join(open_, "shingle").select("shingle", "g", "n", "c")
-    other = spread.select("shingle", F.col("g").alias("p"), F.col("n").alias("m"), F.col("c").alias("d"))
-    apart = spread.join(other, "shingle").where("c < d").where(reach).groupBy("g", "n", "c", "p", "m", "d").agg(F.count("*").alias("common"))
-    apart = apart.where(_possible(F.col("common"), percent)).select("g", "c", "p", "d")
+    spread = spread.join(open_, "shingle").select("shingle", "g", "i", "n", "c")
+    other = spread.select("shingle", F.col("g").alias("p"), F.col("i").alias("j"), F.col("n").alias("m"), F.col("c").alias("d"))
+    # Before the first shingle that two sets share they have none in common, so only what follows can be.
+    first = F.expr(f"{100 + percent} * least(n - i, m - j) >= {percent} * (n + m)")
+    apart = spread.join(other, "shingle").where("c < d").where(first).select("g", "c", "p", "d")
     inside = cells.select("g", "c").distinct()
     inside = (inside.join(inside.select("g", F.col("c").alias("d")), "g").where("c < d")
               .select("g", "c", F.col("g").alias("p"), "d"))
