@@ -186,10 +186,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     same = ["n", "sig_a", "sig_b"]
     filled = rows.where("n > 0")
     members = (filled.groupBy(*same).agg(F.min("_row").alias("_row"))
-               .join(filled.select("_row", "prefix"), "_row")
-               .select("_row", "n", "prefix", F.xxhash64("n", "prefix").alias("look")))
+               .join(filled.select("_row", "prefix", F.expr("aggregate(parity, 0L, (x, y) -> x ^ y)").alias("odd")), "_row")
+               .select("_row", "n", "prefix", "odd", F.xxhash64("n", "prefix").alias("look")))
     groups = members.groupBy("look").agg(F.min("_row").alias("g"))
-    members = members.join(groups, "look").select("_row", "g", "n", "prefix").checkpoint()
+    members = members.join(groups, "look").select("_row", "g", "n", "prefix", "odd").checkpoint()
 
     lists = members.where("_row = g").select("g", "n", F.posexplode("prefix").alias("i", "shingle"))
     shared = lists.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
@@ -206,22 +206,25 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     links = _verified(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), rows, docs, words, percent)
     joined = connected_components(links)
 
-    cells = (members.select("_row", "g", "n").join(joined.withColumnRenamed("node", "_row"), "_row", "left")
+    cells = (members.select("_row", "g", "n", "odd").join(joined.withColumnRenamed("node", "_row"), "_row", "left")
              .withColumn("c", F.coalesce("component", "_row")).drop("component").checkpoint())
-    spread = lists.select("g", "i", "shingle").join(cells.select("g", "n", "c").distinct(), "g")
+    ends = cells.select("g", "n", "c", "odd").distinct()
+    spread = lists.select("g", "i", "shingle").join(ends, "g")
     open_ = (spread.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c").alias("high"))
              .where("low < high").select("shingle"))
-    spread = spread.join(open_, "shingle").select("shingle", "g", "i", "n", "c")
-    other = spread.select("shingle", F.col("g").alias("p"), F.col("i").alias("j"), F.col("n").alias("m"), F.col("c").alias("d"))
+    spread = spread.join(open_, "shingle").select("shingle", "g", "i", "n", "c", "odd")
+    renamed = {"g": "p", "i": "j", "n": "m", "c": "d", "odd": "even"}
     # Before the first shingle that two sets share they have none in common, so only what follows can be.
     first = F.expr(f"{100 + percent} * least(n - i, m - j) >= {percent} * (n + m)")
-    apart = spread.join(other, "shingle").where("c < d").where(first).select("g", "c", "p", "d")
-    inside = cells.select("g", "c").distinct()
-    inside = (inside.join(inside.select("g", F.col("c").alias("d")), "g").where("c < d")
-              .select("g", "c", F.col("g").alias("p"), "d"))
-    left = cells.select(F.col("_row").alias("a"), "g", "c")
-    right = cells.select(F.col("_row").alias("b"), F.col("g").alias("p"), F.col("c").alias("d"))
-    rest = apart.unionByName(inside).distinct().join(left, ["g", "c"]).join(right, ["p", "d"]).select("a", "b")
+    # Each of 64 parities that differs stands for a shingle that only one of the sets has.
+    close = F.expr(f"{100 + percent} * bit_count(odd ^ even) <= {100 - percent} * (n + m)")
+    ids = ["g", "c", "odd", "p", "d", "even"]
+    apart = spread.join(spread.withColumnsRenamed(renamed), "shingle").where("c < d").where(first & close).select(ids)
+    inside = ends.join(ends.select("g", F.col("n").alias("m"), F.col("c").alias("d"), F.col("odd").alias("even")), "g")
+    inside = inside.where("c < d").where(close).withColumn("p", F.col("g")).select(ids)
+    left = cells.select(F.col("_row").alias("a"), "g", "c", "odd")
+    right = cells.select(F.col("_row").alias("b"), "g", "c", "odd").withColumnsRenamed(renamed)
+    rest = apart.unionByName(inside).distinct().join(left, ["g", "c", "odd"]).join(right, ["p", "d", "even"]).select("a", "b")
     more = _verified(rest, rows, docs, words, percent)
 
     whole = connected_components(links.unionByName(more))
