@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import median
+
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import exact_median_p95
@@ -17,6 +19,14 @@ def test_percentiles_1_to_20_and_small_counts(spark):
         assert (got["n"], got["p50"], got["p95"]) == (n, p50, p95)
 
 
+def test_percentiles_of_many_groups_with_ties_and_null_keys(spark):
+    groups = {None: [3.0, 1.0], "a": [5.0] * 7 + [1.0], "b": [float(i % 13) for i in range(100)], "c": [None]}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double").repartition(5)
+    got = {r["k"]: (r["n"], r["p50"], r["p95"]) for r in exact_median_p95(df, ["k"], "v").collect()}
+    want = {k: (len(v), median(v), sorted(v)[len(v) * 95 // 100]) for k, v in groups.items() if v != [None]}
+    assert got == want
+
+
 def test_unknown_model_default_price(spark):
     # Model-call log rows made up for the test.
     logs = spark.createDataFrame(
