@@ -28,7 +28,7 @@ from ledgerlens.llm.text import U, kept_rows, numbered, shingle_hashes, slices
 PIVOTS = 6  # per shingle; more leave fewer members of a large group unconnected
 FREQUENT = 50_000  # shingles moved to the end of the order; more or fewer change the speed only
 TOP = U(1 << 63)
-PARITIES = 512
+PARITIES = 512  # per text at least, and one or two per shingle of longer ones
 MARKS = 1 << 25  # bits that mark the texts to verify (4 MB); where two share a bit, one is read in vain
 
 
@@ -72,7 +72,9 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 def _prefixes(words: int, percent: int, frequent):
     """The size and two sums of each text's set, and the prefix in the common order that any similar set must meet.
 
-    ``parity`` has a bit for each 512th of all shingles: whether the set holds an odd number of them.
+    ``parity`` cuts all shingles into equal shares, at least as many as the set has shingles, and
+    has a bit for each: whether the set holds an odd number of that share. The number of shares
+    is a power of two, so that two texts' parities can be brought to the same shares.
     """
     def build(batches):
         late = frequent.value
@@ -86,7 +88,8 @@ def _prefixes(words: int, percent: int, frequent):
             cuts = [s[: len(s) - (len(s) * percent + 99) // 100 + 1] if len(s) else s for s in sets]
             sums = [[int(f(s).sum(dtype=U).astype(np.int64)) for s in sets]
                     for f in (lambda s: s * s * U(0xD6E8FEB86659FD93), lambda s: (s ^ (s >> U(29))) * (s >> U(7)))]
-            odd = [np.packbits(np.bincount((s % U(PARITIES)).astype(np.int64), minlength=PARITIES) & 1).view(U) for s in sets]
+            shares = [max(PARITIES, 1 << len(s).bit_length()) for s in sets]
+            odd = [np.packbits(np.bincount((s % U(k)).astype(np.int64), minlength=k) & 1).view(U) for s, k in zip(sets, shares)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("_row"), pa.array(sizes), *map(pa.array, sums), _lists(odd),
                  _lists([c ^ TOP for c in cuts])],  # the same order as signed numbers
@@ -130,16 +133,35 @@ def _possible(common: Column, percent: int) -> Column:
     return (100 + percent) * (common + behind) >= percent * (F.col("n") + F.col("m"))
 
 
+def _folded(parity: str, size: Column) -> Column:
+    """The parities of fewer and larger shares, as ``size`` words of 64; both numbers of words are powers of two."""
+    parts = F.sequence(F.lit(0), (F.size(parity) / size).cast("int") - 1)
+    return F.when(F.size(parity) <= size, F.col(parity)).otherwise(F.aggregate(
+        parts, F.array_repeat(F.lit(0).cast("long"), size),
+        lambda sums, i: F.zip_with(sums, F.slice(parity, i * size + 1, size), lambda x, y: x.bitwiseXOR(y))))
+
+
+def _near(pairs: DataFrame, rows: DataFrame, percent: int, parity: Column) -> DataFrame:
+    """The pairs (a, b) that these parities of ``rows`` do not rule out.
+
+    Where two parities differ, at least one shingle is in one set only.
+    """
+    side = lambda name: rows.select(F.col("_row").alias(name), F.col("n").alias(f"n_{name}"), parity.alias(f"odd_{name}"))
+    size = F.least(F.size("odd_a"), F.size("odd_b"))
+    differ = F.zip_with(_folded("odd_a", size), _folded("odd_b", size), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b").checkpoint())
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
-    Where two parities differ, at least one shingle is in one set only. That rules out
-    most pairs of short and middling texts before any whole set is sent.
+    Few parities rule out most pairs of short and middling texts, and all of them those of
+    long texts, before any whole set is sent: a set is 32 to 64 times as large.
     """
-    side = lambda name: rows.select(F.col("_row").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"odd_{name}"))
-    apart = F.expr("aggregate(zip_with(odd_a, odd_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
-    pairs = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b").checkpoint())
+    for parity in (_folded("parity", F.lit(PARITIES // 64)), F.col("parity")):
+        pairs = _near(pairs, rows, percent, parity)
     if pairs.isEmpty():
         return pairs
     sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("_row")), docs, words).checkpoint()
