@@ -1,10 +1,10 @@
 """Help-site retrieval: passage extraction, BM25 page ranking, exact vector top-k and
 grounding contexts for the assistant's answers.
 
-BM25 (Robertson and Zaragoza, 2009) is computed as joins and aggregates over an
-exploded token table. Vector search is exact: every page is compared with
-every question, block by block, with a vectorised matrix product inside each
-task, so no question-page pair is ever materialised as a row.
+BM25 (Robertson and Zaragoza, 2009) weighs passages with joins and aggregates over
+an exploded token table. Both searches are exact: every page is compared with every
+question, block by block, with array operations inside each task, so no
+question-page pair is ever materialised as a row.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 DEFAULT_DOMAIN = "fernbank.example"
@@ -78,90 +78,152 @@ def question_vectors(session_events: DataFrame) -> DataFrame:
             .select("session_id", "seq", "query_vec").dropDuplicates(["session_id", "seq"]))
 
 
-def question_ids(questions: DataFrame) -> DataFrame:
-    """Distinct question texts with a numeric id, checkpointed so the ids are fixed."""
-    return (questions.select("query_text").distinct()
-            .withColumn("qid", F.monotonically_increasing_id()).checkpoint())
+def search_terms(questions: DataFrame) -> DataFrame:
+    """``questions`` with their distinct tokens in order, as ``terms``: all that a search depends on."""
+    return questions.withColumn("terms", F.array_sort(F.array_distinct(tokens(F.col("query_text")))))
 
 
-def bm25_passage_scores(passages: DataFrame, texts: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
-    """BM25 score of every passage sharing a token with a question text (score > 0 only).
-
-    ``texts`` holds the distinct question texts with their numeric ``qid``
-    (``question_ids``). Each (token, passage) weight is computed once in the
-    postings table; a text's passage score is the sum of the weights of its
-    distinct tokens, rounded to ``SCORE_DIGITS`` places.
-    """
+def bm25_weights(passages: DataFrame, texts: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+    """(token, page_id, passage_no, w): what each token of ``texts`` adds to the BM25 score of each passage with it."""
     ptoks = passages.select("page_id", "passage_no", tokens(F.col("text")).alias("toks"))
     lengths = ptoks.select("page_id", "passage_no", F.size("toks").alias("dl"))
     stats = lengths.agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"))
-    tf = (ptoks.select("page_id", "passage_no", F.explode("toks").alias("token"))
+    asked = texts.select(F.explode("terms").alias("token")).distinct()
+    tf = (ptoks.select("page_id", "passage_no", F.explode("toks").alias("token")).join(asked, "token", "left_semi")
           .groupBy("page_id", "passage_no", "token").agg(F.count(F.lit(1)).alias("tf")))
     df_ = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     idf = (df_.crossJoin(F.broadcast(stats))
            .select("token", F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
                    "avgdl"))
     norm = F.col("tf") + k1 * (1 - b + b * F.col("dl") / F.col("avgdl"))
-    postings = (tf.join(lengths, ["page_id", "passage_no"]).join(idf, "token")
-                .select("token", "page_id", "passage_no",
-                        (F.col("idf") * F.col("tf") * (k1 + 1) / norm).alias("w")))
-    qtoks = texts.select("qid", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("token"))
-    return (qtoks.join(postings, "token")
-            .groupBy("qid", "page_id", "passage_no").agg(F.sum("w").alias("score")).where(F.col("score") > 0)
-            .withColumn("score", F.round("score", SCORE_DIGITS)))
+    return (tf.join(lengths, ["page_id", "passage_no"]).join(idf, "token")
+            .select("token", "page_id", "passage_no", (F.col("idf") * F.col("tf") * (k1 + 1) / norm).alias("w")))
+
+
+def _blocks(rows: DataFrame, n: int, *key: str) -> GroupedData:
+    """``rows`` in n groups, dealt to as many partitions, so that a task meets few pairs of blocks at once."""
+    return rows.withColumn("_blk", F.pmod(F.xxhash64(*key), F.lit(n))).repartition(n, "_blk").groupBy("_blk")
+
+
+def _best_passages(k: int, segments: int):
+    """Score each text of a block with all passages of a block; keep its k best pages and their best passages."""
+    def run(batches):
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                token, page, no, w = (np.asarray(x) for x in (row.tokens, row.page_ids, row.passage_nos, row.weights))
+                order = np.lexsort((token, no, page))
+                token, page, no, w = token[order], page[order], no[order], w[order]
+                new_page = np.append(True, page[1:] != page[:-1])
+                new = new_page | np.append(True, no[1:] != no[:-1])
+                place = np.cumsum(new) - 1
+                first = np.append(place[new_page], place[-1] + 1)
+                pages, no = page[new_page], no[new]
+                order = np.argsort(token, kind="stable")
+                token, place, w = token[order], place[order], w[order]
+                found = []
+                for qid, terms in zip(row.qids, row.terms):
+                    spans = [slice(*x) for x in zip(np.searchsorted(token, terms), np.searchsorted(token, terms, "right"))]
+                    if not any(x.stop > x.start for x in spans):
+                        continue
+                    # Summed in the order of the terms, so that equal passages have equal scores.
+                    scores = np.bincount(np.concatenate([place[x] for x in spans]),
+                                         np.concatenate([w[x] for x in spans]), first[-1])
+                    scores = np.where(scores > 0, np.round(scores, SCORE_DIGITS), -1)
+                    best = np.maximum.reduceat(scores, first[:-1])
+                    least = np.partition(best, -min(k, len(best)))[-min(k, len(best))]
+                    top = np.flatnonzero((best >= least) & (best >= 0))
+                    for i in top[np.argsort(-best[top], kind="stable")[:k]]:
+                        part = scores[first[i]:first[i + 1]]
+                        chosen = np.argsort(-part, kind="stable")[:segments]
+                        found.append((qid, pages[i], best[i], no[first[i] + chosen[part[chosen] >= 0]]))
+                yield pd.DataFrame(found, columns=["qid", "page_id", "score", "passage_nos"])
+    return run
+
+
+def rank_pages(passages: DataFrame, texts: DataFrame, k: int = 10, segments: int = 10,
+               block_weights: int = 250_000, block_texts: int = 2000) -> DataFrame:
+    """Per text (``qid``, ``terms``), the k best pages by BM25 and the numbers of their best passages.
+
+    A page's score is that of its best passage, rounded to ``SCORE_DIGITS`` places. Passages and
+    texts are packed into blocks; every pair of blocks is scored in one task, which keeps only
+    each text's k best pages. Tokens are compared there by 64-bit hashes.
+    """
+    weights = bm25_weights(passages, texts).checkpoint()
+    p_blocks = math.ceil(weights.count() / block_weights) or 1
+    q_blocks = math.ceil(texts.count() / block_texts) or 1
+    pb = (_blocks(weights, p_blocks, "page_id")
+          .agg(F.collect_list(F.struct(F.xxhash64("token").alias("token"), "page_id", "passage_no", "w")).alias("v"))
+          .select(F.col("v.token").alias("tokens"), F.col("v.page_id").alias("page_ids"),
+                  F.col("v.passage_no").alias("passage_nos"), F.col("v.w").alias("weights")).coalesce(p_blocks))
+    hashed = F.transform("terms", lambda t: F.xxhash64(t))
+    qb = (_blocks(texts.where(F.size("terms") > 0), q_blocks, "qid")
+          .agg(F.collect_list(F.struct("qid", hashed.alias("terms"))).alias("v"))
+          .select(F.col("v.qid").alias("qids"), F.col("v.terms").alias("terms")).coalesce(q_blocks))
+    found = qb.crossJoin(pb).mapInPandas(_best_passages(k, segments), "qid long, page_id long, score double, passage_nos array<int>")
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("page_id").asc())
+    return (found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("qid", "rank", "page_id", "score", "passage_nos"))
+
+
+def with_segments(ranked: DataFrame, passages: DataFrame) -> DataFrame:
+    """``ranked`` pages with their ``url`` and, for ``passage_nos``, the passages' texts as ``segments``."""
+    pages = passages.groupBy("page_id", "url").agg(
+        F.map_from_entries(F.collect_list(F.struct("passage_no", "text"))).alias("_texts"))
+    return (ranked.join(pages, "page_id")
+            .withColumn("segments", F.transform("passage_nos", lambda no: F.col("_texts")[no])).drop("_texts", "passage_nos"))
+
+
+def search_texts(questions: DataFrame) -> DataFrame:
+    """The distinct ``terms`` of ``questions`` with a numeric ``qid``, checkpointed so that the ids are fixed."""
+    return search_terms(questions).select("terms").distinct().withColumn("qid", F.monotonically_increasing_id()).checkpoint()
 
 
 def search_passages(passages: DataFrame, questions: DataFrame, k: int = 10, segments: int = 10) -> DataFrame:
     """Per question: the k best pages (page score = best passage score), each with up to
     ``segments`` matching passages by score.
 
-    Each distinct question text is scored once, under a numeric id. The
-    passage scores are checkpointed, then pages are ranked from a per-page
-    maximum (a hash aggregate) and passages are ordered only within the k pages
-    kept, so the per-page sort touches a small fraction of the scored passages.
+    Questions with the same tokens are searched once. The passages' texts are joined last,
+    so that no shuffle carries them once per question.
     """
-    texts = question_ids(questions)
-    scored = bm25_passage_scores(passages, texts).checkpoint()
-    pages = scored.groupBy("qid", "page_id").agg(F.max("score").alias("score"))
-    page_w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("page_id").asc())
-    top = pages.withColumn("rank", F.row_number().over(page_w)).where(F.col("rank") <= k)
-    seg_w = Window.partitionBy("qid", "page_id").orderBy(F.col("score").desc(), "passage_no")
-    segs = (scored.join(top.select("qid", "page_id"), ["qid", "page_id"], "left_semi")
-            .withColumn("r", F.row_number().over(seg_w)).where(F.col("r") <= segments)
-            .join(passages.select("page_id", "passage_no", "text"), ["page_id", "passage_no"])
-            .groupBy("qid", "page_id")
-            .agg(F.array_sort(F.collect_list(F.struct("r", "text"))).alias("_segs")))
-    urls = passages.select("page_id", "url").distinct()
-    per_text = (top.join(segs, ["qid", "page_id"]).join(urls, "page_id")
-                .select("qid", F.col("rank").cast("int").alias("rank"), "page_id", "url", "score",
-                        F.transform("_segs", lambda s: s["text"]).alias("segments")))
-    return (questions.select("session_id", "seq", "query_text").join(texts, "query_text")
-            .join(per_text, "qid")
-            .select("session_id", "seq", "rank", "page_id", "url", "score", "segments"))
-
-
-def grounding_context(questions: DataFrame, hits: DataFrame, default_url: str) -> DataFrame:
-    """One source-tagged context text and distinct source list per question."""
+    texts = search_texts(questions)
+    hits = (search_terms(questions).select("session_id", "seq", "terms").join(texts, "terms")
+            .join(rank_pages(passages, texts, k, segments), "qid"))
+    return with_segments(hits, passages).select("session_id", "seq", "rank", "page_id", "url", "score", "segments")
+
+
+def grounding_context(questions: DataFrame, hits: DataFrame, default_url: str,
+                      keys: tuple[str, ...] = ("session_id", "seq")) -> DataFrame:
+    """One source-tagged context text and distinct source list per question, which ``keys`` name."""
     content = F.array_join("segments", " ")
     snippet = F.substring(F.coalesce(F.col("segments")[0], F.lit("")), 1, 200)
     body = F.when(content != "", content).otherwise(snippet)
     url = F.coalesce(F.col("url"), F.lit(default_url))
-    blocks = (hits.select("session_id", "seq", "rank", url.alias("src"), body.alias("body"))
+    blocks = (hits.select(*keys, "rank", url.alias("src"), body.alias("body"))
               .where(F.col("body") != "")
-              .groupBy("session_id", "seq")
+              .groupBy(*keys)
               .agg(F.array_sort(F.collect_list(F.struct(
                   "rank", F.concat(F.lit("SOURCE: "), F.col("src"), F.lit("\nCONTENT: "), F.col("body")).alias("block"),
                   "src"))).alias("_b")))
-    joined = questions.select("session_id", "seq").join(blocks, ["session_id", "seq"], "left")
+    joined = questions.select(*keys).join(blocks, list(keys), "left")
     n = F.coalesce(F.size("_b"), F.lit(0))
     return joined.select(
-        "session_id", "seq", n.cast("int").alias("n_blocks"),
+        *keys, n.cast("int").alias("n_blocks"),
         F.when(n > 0, F.array_join(F.transform("_b", lambda s: s["block"]), "\n\n---\n\n"))
         .otherwise(F.lit("no data")).alias("context"),
         F.when(n > 0, F.array_distinct(F.transform("_b", lambda s: s["src"])))
         .otherwise(F.array().cast("array<string>")).alias("sources"))
 
 
+def question_contexts(questions: DataFrame, passages: DataFrame, default_url: str) -> DataFrame:
+    """``questions`` with the context and sources of their best pages.
+
+    Questions with the same tokens share one context, which is put together once.
+    """
+    texts = search_texts(questions)
+    contexts = grounding_context(texts, with_segments(rank_pages(passages, texts), passages), default_url, ("qid",))
+    return search_terms(questions).join(texts, "terms").join(contexts, "qid").drop("terms", "qid")
+
+
 # --- exact vector top-k ---------------------------------------------------------
 
 def _unit(vec: Column) -> tuple[Column, Column]:

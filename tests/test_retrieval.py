@@ -120,3 +120,23 @@ def test_equal_vectors_rank_by_page(spark):
     near = [(f"s{i}", i, (np.array(same) + rng.normal(size=32) * 0.3).tolist()) for i in range(50)]
     found = rt.vector_top_k(spark.createDataFrame(near, "session_id string, seq long, query_vec array<float>"), pages, 5, block_rows=60).collect()
     assert len(found) == 250 and all(r.page_id == r["rank"] - 1 for r in found)
+
+
+def test_pages_are_ranked_alike_in_blocks_of_any_size(spark, tiny):
+    t = Tables(spark, tiny)
+    passages, texts = rt.site_passages(t.site_pages), rt.search_texts(rt.search_questions(t.session_events))
+    whole = sorted(map(tuple, rt.rank_pages(passages, texts, 4, 3).collect()))
+    assert whole and whole == sorted(map(tuple, rt.rank_pages(passages, texts, 4, 3, block_weights=40, block_texts=25).collect()))
+
+
+def test_questions_with_the_same_words_are_searched_once(spark):
+    # Made-up questions and passages for the test.
+    questions = spark.createDataFrame([("s", 1, "Open an ISA"), ("s", 2, "isa: open an isa?"), ("s", 3, "...")],
+                                      "session_id string, seq long, query_text string")
+    passages = spark.createDataFrame([(1, "u1", 1, "An ISA"), (1, "u1", 2, "Loans"), (2, "u2", 1, "Open an ISA today")],
+                                     "page_id long, url string, passage_no int, text string")
+    assert rt.search_texts(questions).count() == 2
+    hits = {(r.seq, r["rank"]): (r.page_id, r.segments) for r in rt.search_passages(passages, questions).collect()}
+    assert hits == {(seq, rank): hit for seq in (1, 2) for rank, hit in ((1, (2, ["Open an ISA today"])), (2, (1, ["An ISA"])))}
+    contexts = {r.seq: r.context for r in rt.question_contexts(questions, passages, "none").collect()}
+    assert contexts == {1: contexts[2], 2: "SOURCE: u2\nCONTENT: Open an ISA today\n\n---\n\nSOURCE: u1\nCONTENT: An ISA", 3: "no data"}
