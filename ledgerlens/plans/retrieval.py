@@ -34,9 +34,8 @@ def vector_top_k(spark: SparkSession, folder: str, k: int = 5, min_similarity: f
 def grounding_context(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DOMAIN,
                       default_url: str = DEFAULT_URL) -> DataFrame:
     t = Tables(spark, folder)
-    questions = rt.search_questions(t.session_events)
-    hits = rt.search_passages(rt.site_passages(t.site_pages, domain), questions)
-    return rt.grounding_context(questions, hits, default_url)
+    questions = rt.search_questions(t.session_events).select("session_id", "seq", "query_text")
+    return rt.question_contexts(questions, rt.site_passages(t.site_pages, domain), default_url).drop("query_text")
 
 
 def product_search(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DOMAIN,
