@@ -50,11 +50,11 @@ def product_search(spark: SparkSession, folder: str, domain: str = rt.DEFAULT_DO
     base = output or f"{checkpoint_root(spark)}/product_search/run-{uuid.uuid4().hex}"
     rt.site_passages(t.site_pages, domain).write.parquet(f"{base}/passages")
     passages = spark.read.parquet(f"{base}/passages")
-    questions = rt.search_questions(t.session_events)
-    hits = rt.search_passages(passages, questions)
-    contexts = rt.grounding_context(questions, hits, default_url)
     vec = (rt.vector_top_k(rt.question_vectors(t.session_events), t.site_pages)
            .groupBy("session_id", "seq")
            .agg(F.array_sort(F.collect_list(F.struct("rank", "page_id"))).alias("_v"))
            .select("session_id", "seq", F.transform("_v", lambda s: s["page_id"]).alias("vector_pages")))
-    return contexts.join(vec, ["session_id", "seq"], "left")
+    # The contexts come last: they are far larger than all else, and many questions share one.
+    questions = rt.search_questions(t.session_events).select("session_id", "seq", "query_text").join(vec, ["session_id", "seq"], "left")
+    return (rt.question_contexts(questions, passages, default_url)
+            .select("session_id", "seq", "n_blocks", "context", "sources", "vector_pages"))
