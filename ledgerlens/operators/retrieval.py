@@ -232,38 +232,36 @@ def _unit(vec: Column) -> tuple[Column, Column]:
 
 
 ROUNDING = 1e-9  # more than a product of two unit vectors can be off
-_CANDIDATE_COLUMNS = {"session_id": object, "seq": "int64", "page_id": "int64", "similarity": "float64"}
+AT_ONCE = 1 << 20  # question-page pairs whose similarities are in memory at once
+
+
+def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray, rows: int = 1 << 15) -> np.ndarray:
+    """The products of a[i] and b[j], row by row, each summed in the same order."""
+    return np.concatenate([np.empty(0), *[(a[i[n:n + rows]] * b[j[n:n + rows]]).sum(axis=1) for n in range(0, len(i), rows)]])
 
 
 def _block_top_k(k: int):
     """Score one (question block, page block) pair per input row; keep each question's k best."""
     def run(batches):
         for pdf in batches:
-            parts = []
             for row in pdf.itertuples(index=False):
-                if len(row.q_vecs) == 0 or len(row.p_vecs) == 0:
-                    continue
                 pids = np.asarray(row.p_ids, dtype=np.int64)
-                pmat = np.stack(row.p_vecs)
-                qmat = np.stack(row.q_vecs)
-                sims = qmat @ pmat.T
-                take = min(k, len(pids))
-                # A matrix product rounds equal vectors differently, so all that may belong to the
-                # best are compared again, each summed in the same order.
-                least = np.partition(sims, -take, axis=1)[:, -take] - ROUNDING
-                q, p = np.nonzero(sims >= least[:, None])
-                exact = (qmat[q] * pmat[p]).sum(axis=1)
-                order = np.lexsort((pids[p], -exact, q))
-                q, p, exact = q[order], p[order], exact[order]
-                best = np.arange(len(q)) - np.searchsorted(q, q) < k
-                parts.append(pd.DataFrame({
-                    "session_id": np.asarray(row.q_sessions, dtype=object)[q[best]],
-                    "seq": np.asarray(row.q_seqs, dtype=np.int64)[q[best]],
-                    "page_id": pids[p[best]], "similarity": exact[best]}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-            else:
-                yield pd.DataFrame({c: pd.Series([], dtype=t) for c, t in _CANDIDATE_COLUMNS.items()})
+                sessions, seqs = np.asarray(row.q_sessions, dtype=object), np.asarray(row.q_seqs, dtype=np.int64)
+                pmat, qmat = np.stack(row.p_vecs), np.stack(row.q_vecs)
+                take, step = min(k, len(pids)), max(1, AT_ONCE // len(pids))
+                for first in range(0, len(qmat), step):
+                    part = qmat[first:first + step]
+                    sims = part @ pmat.T
+                    # A matrix product rounds equal vectors differently, so all that may belong to the
+                    # best are compared again, each summed in the same order.
+                    least = np.partition(sims, -take, axis=1)[:, -take] - ROUNDING
+                    q, p = np.nonzero(sims >= least[:, None])
+                    exact = _products(part, q, pmat, p)
+                    order = np.lexsort((pids[p], -exact, q))
+                    q, p, exact = q[order], p[order], exact[order]
+                    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+                    yield pd.DataFrame({"session_id": sessions[first + q[best]], "seq": seqs[first + q[best]],
+                                        "page_id": pids[p[best]], "similarity": exact[best]})
     return run
 
 
@@ -286,13 +284,12 @@ def vector_top_k(questions: DataFrame, pages: DataFrame, k: int = 5, min_similar
     n_q = q.count()
     p_blocks = max(1, math.ceil(n_pages / block_rows))
     q_blocks = max(1, math.ceil(n_q / block_rows))
-    pb = (p.withColumn("blk", F.pmod(F.xxhash64("page_id"), F.lit(p_blocks)))
-          .groupBy("blk").agg(F.collect_list("page_id").alias("p_ids"), F.collect_list("u").alias("p_vecs")))
-    qb = (q.withColumn("qblk", F.pmod(F.xxhash64("session_id", "seq"), F.lit(q_blocks)))
-          .groupBy("qblk").agg(F.collect_list("session_id").alias("q_sessions"),
-                               F.collect_list("seq").alias("q_seqs"), F.collect_list("u").alias("q_vecs")))
-    pairs = qb.crossJoin(pb).repartition(max(1, p_blocks * q_blocks))
-    cand = pairs.mapInPandas(_block_top_k(k), "session_id string, seq bigint, page_id bigint, similarity double")
+    pb = (_blocks(p, p_blocks, "page_id")
+          .agg(F.collect_list("page_id").alias("p_ids"), F.collect_list("u").alias("p_vecs")).drop("_blk").coalesce(p_blocks))
+    qb = (_blocks(q, q_blocks, "session_id", "seq")
+          .agg(F.collect_list("session_id").alias("q_sessions"), F.collect_list("seq").alias("q_seqs"),
+               F.collect_list("u").alias("q_vecs")).drop("_blk").coalesce(q_blocks))
+    cand = qb.crossJoin(pb).mapInPandas(_block_top_k(k), "session_id string, seq bigint, page_id bigint, similarity double")
     if min_similarity is not None:
         cand = cand.where(F.col("similarity") >= min_similarity)
     w = Window.partitionBy("session_id", "seq").orderBy(F.col("similarity").desc(), F.col("page_id").asc())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from ledgerlens.operators import retrieval as rt
 from ledgerlens.plans import retrieval
@@ -140,3 +142,16 @@ def test_questions_with_the_same_words_are_searched_once(spark):
     assert hits == {(seq, rank): hit for seq in (1, 2) for rank, hit in ((1, (2, ["Open an ISA today"])), (2, (1, ["An ISA"])))}
     contexts = {r.seq: r.context for r in rt.question_contexts(questions, passages, "none").collect()}
     assert contexts == {1: contexts[2], 2: "SOURCE: u2\nCONTENT: Open an ISA today\n\n---\n\nSOURCE: u1\nCONTENT: An ISA", 3: "no data"}
+
+
+def test_equal_pages_take_no_more_memory_than_others():
+    # Made-up vectors: all pages of a block are the same, so every one may belong to each question's best.
+    rng = np.random.default_rng(5)
+    unit = lambda x: list(x / np.linalg.norm(x, axis=1)[:, None])
+    block = pd.DataFrame({"q_sessions": [np.array(["s"] * 1000, object)], "q_seqs": [np.arange(1000)], "q_vecs": [unit(rng.normal(size=(1000, 32)))],
+                          "p_ids": [np.arange(2000)], "p_vecs": [unit(np.tile(rng.normal(size=32), (2000, 1)))]})
+    tracemalloc.start()
+    found = pd.concat(rt._block_top_k(5)(iter([block])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["page_id"].tolist() == [0, 1, 2, 3, 4] * 1000 and peak < 200 << 20
