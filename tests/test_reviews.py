@@ -97,3 +97,14 @@ def test_prepared_ledger(spark, tiny, tmp_path):
     same = ["customer_id", "account_id", "entry_date", "description", "amount"]
     kept = bank.customer_transactions(spark, tiny, "2024-12-31", 90)
     assert usable.select(*same).exceptAll(kept.select(*same)).isEmpty() and usable.count() == kept.count()
+
+
+def test_ledger_is_written_without_sorting_it(spark, tiny, tmp_path):
+    path, name = str(tmp_path / "unsorted_ledger"), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    bank.prepare_ledger(spark, tiny, path)
+    assert spark.conf.get(name, None) == before
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    plan, = [p for p in plans if path in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert "Sort" not in plan.replace("SortMergeJoin", "")
