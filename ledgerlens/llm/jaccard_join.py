@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.text import U, kept_rows, numbered, shingle_hashes, slices
+from ledgerlens.session import setting
 
 PIVOTS = 6  # per shingle; more leave fewer members of a large group unconnected
 FREQUENT = 50_000  # shingles moved to the end of the order; more or fewer change the speed only
 TOP = U(1 << 63)
 PARITIES = 512  # per text at least, and one or two per shingle of longer ones
 MARKS = 1 << 25  # bits that mark the texts to verify (4 MB); where two share a bit, one is read in vain
+#: Spark otherwise keeps the files of every finished shuffle until the driver's next garbage collection finds them.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _frequent_counts(words: int):
@@ -198,9 +201,16 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     The result is who is connected, not all links: texts already connected through others
     are not compared, so neither every similar pair nor links per text can be had from it.
     """
-    spark = docs.sparkSession
     docs = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
-    texts = docs.select("_row", "text")
+    with setting(docs.sparkSession, DROP_SHUFFLES, "true"):
+        found = _grouped(docs, words, percent)
+    least = found.groupBy("component_row").agg(F.min("id").alias("component_id"))
+    return found.join(least, "component_row").select("_row", F.col("id").alias(key), "n_shingles", "component_row", "component_id")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``_row``, ``id``, ``n_shingles`` and ``component_row`` of every text, stored; each step reads only what is stored before it."""
+    spark, texts = docs.sparkSession, docs.select("_row", "text")
     frequent = spark.sparkContext.broadcast(_frequent(texts, words))
 
     rows = texts.mapInArrow(_prefixes(words, percent, frequent),
@@ -254,9 +264,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
                .select(*same, F.coalesce("component", "node").alias("component_row")))
     found = (rows.select("_row", *same).join(classes, same, "left")
              .select("_row", F.col("n").alias("n_shingles"), F.coalesce("component_row", "_row").alias("component_row")))
-    found = docs.select("_row", "id").join(found, "_row").checkpoint()
-    least = found.groupBy("component_row").agg(F.min("id").alias("component_id"))
-    return found.join(least, "component_row").select("_row", F.col("id").alias(key), "n_shingles", "component_row", "component_id")
+    return docs.select("_row", "id").join(found, "_row").checkpoint()
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import Known, as_bytes, joined_runs, numbered, slices, span_hashes, word_spans
+from ledgerlens.llm.text import Known, as_bytes, held, joined_runs, numbered, slices, span_hashes, word_spans
 
 LAND = 4000  # pieces that one population packs together
 ISLANDS = 2
@@ -32,7 +32,6 @@ EPOCHS = 2
 POPULATION = 4
 FULL = 0.995  # sequences filled less than this are opened again for the next round
 SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_tokenizers: dict[int, tuple] = {}
 
 
 class _Encoder:
@@ -95,11 +94,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 4096, end_id: int
     shared, name = docs.sparkSession.sparkContext.broadcast(tokenizer), zlib.crc32(tokenizer.encode())
 
     def cut(batches):
-        if name not in _tokenizers:
-            _tokenizers.clear()
-            _tokenizers[name] = _Encoder(shared.value)
+        encoder = held(("packing", name), lambda: _Encoder(shared.value))
         for part in slices(batches, "text", 4 << 20):
-            ids, at = _tokenizers[name].texts(part.column("text"))
+            ids, at = encoder.texts(part.column("text"))
             out = []
             for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
                 own = np.append(ids[a:b], end_id).astype("<u4")

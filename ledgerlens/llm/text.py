@@ -7,7 +7,7 @@ per-word Python code. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,23 @@ def marked(docs: DataFrame, rows: DataFrame, others: bool = False) -> DataFrame:
             .where(~found if others else found).select(*docs.columns))
 
 
+_held: dict[tuple, object] = {}
+
+
+def held(name: tuple, build: Callable[[], object]) -> object:
+    """What ``build`` makes, kept by this worker for its next tasks under ``name``; a worker keeps one such thing at a time."""
+    if name not in _held:
+        release()
+        _held[name] = build()
+    return _held[name]
+
+
+def release() -> None:
+    """Give up what this worker keeps, for a task that needs the memory for something else."""
+    _held.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each come to at most ``most`` bytes; one longer text stands alone."""
     for batch in batches:
@@ -205,7 +222,7 @@ def shingle_hashes(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray
     steps = [U(pow(0xD1342543DE82EF95, j + 1, 2**64)) for j in range(words)]
     total, keep = np.zeros(len(one), U), np.ones(len(one), bool)
     for j, step in enumerate(steps):
-        total[: len(one) - j] += one[j:] * step
+        total[: max(len(one) - j, 0)] += one[j:] * step
         if j:
             late = first[1:] - j
             keep[late[late >= first[:-1]]] = False

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.text import U, as_bytes, mix, slices, span_hashes
+from ledgerlens.llm.text import U, as_bytes, mix, release, slices, span_hashes
 
 LEARN_ROWS = 20_000  # labelled texts that are learned from, at most
 FOLDS = 5
@@ -62,7 +62,7 @@ def _keys(data: np.ndarray, offsets: np.ndarray):
     folded = _FOLD[data].astype(U)
     grams = np.zeros(len(data), U)
     for j in range(GRAM):
-        grams[: len(data) - j] += folded[j:] * U(pow(0x9E3779B97F4A7C15, j + 1, 2**64))
+        grams[: max(len(data) - j, 0)] += folded[j:] * U(pow(0x9E3779B97F4A7C15, j + 1, 2**64))
     return words, (mix(grams) >> U(46)).astype(np.int64), starts, ends, first
 
 
@@ -123,7 +123,8 @@ def _features(weights: np.ndarray, column: pa.Array) -> np.ndarray:
         return out
 
     word, gram = weights[words], weights[BUCKETS + grams]
-    gram[np.minimum((offsets[1:, None] - np.arange(1, GRAM)).ravel().clip(0), max(len(gram) - 1, 0))] = 0
+    if len(gram):
+        gram[np.minimum((offsets[1:, None] - np.arange(1, GRAM)).ravel().clip(0), len(gram) - 1)] = 0
     strong, gram_strong = word > 1.5, gram > 1.5
     you = np.isin(words, _YOU)
     close = np.convolve(you, np.ones(9), "same") > 0 if len(you) > 9 else you
@@ -150,21 +151,28 @@ def _second_person() -> np.ndarray:
 _YOU = _second_person()
 
 
-def with_features(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` (id, label, fold, text) with ``features`` in place of the text; FOLDS stands for no fold."""
+def with_features(docs: DataFrame, weights: np.ndarray, within: str | None = None) -> DataFrame:
+    """``docs`` (id, label, fold, text) with ``features`` in place of the text; FOLDS stands for no fold.
+
+    With ``within``, the text is that field of ``id`` and no column of its own, so it is sent to the workers once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches):
+        release()
         for batch in batches:
-            for fold in batch.column("fold").unique().to_pylist():
-                own = batch.filter(pc.equal(batch.column("fold"), fold))
+            if within:
+                batch = batch.append_column("text", pc.struct_field(batch.column("id"), within))
+            folds = batch.column("fold").unique().to_pylist()
+            for fold in folds:
+                own = batch if len(folds) == 1 else batch.filter(pc.equal(batch.column("fold"), fold))
                 for part in slices([own], "text", SCORED_BYTES):
                     rows = _features(shared.value[fold], part.column("text"))
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32()), pa.array(rows.ravel()))
                     yield pa.RecordBatch.from_arrays([*map(part.column, ("id", "label", "fold")), lists], names=["id", "label", "fold", "features"])
 
     kind = T.StructType([*docs.select("id", "label", "fold").schema, T.StructField("features", T.ArrayType(T.DoubleType()))])
-    rows = docs.select("id", "label", "fold", "text").mapInArrow(run, kind)
+    rows = docs.select("id", "label", "fold", *[] if within else ["text"]).mapInArrow(run, kind)
     return rows.withColumn("features", array_to_vector("features"))
 
 
@@ -198,15 +206,18 @@ class ToxicityModel:
         hold one class only, every score is 0. Repeated rows each give a row, an empty
         table none; other columns are ignored.
         """
-        rows = docs.select(F.col(key).alias("id"), F.lit(None).cast("int").alias("label"),
-                           F.lit(FOLDS).alias("fold"), F.col(text).alias("text"))
+        return self._scored(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))).withColumnRenamed("id", key)
+
+    def _scored(self, docs: DataFrame, within: str | None = None) -> DataFrame:
+        """``id`` and ``score``; for ``within`` see ``with_features``."""
         if self.trees is None:
-            return rows.select(F.col("id").alias(key), F.lit(0.0).alias("score"))
-        rows = self._raw(with_features(rows, self.weights))
+            return docs.select("id", F.lit(0.0).alias("score"))
+        rows = docs.withColumns({"label": F.lit(None).cast("int"), "fold": F.lit(FOLDS)})
+        rows = self._raw(with_features(rows, self.weights, within))
         score = F.col("raw")
         if self.steps is not None:  # a hundredth of the trees' own score orders texts on the same step
             rows, score = self.steps.transform(rows), 0.99 * F.col("prediction") + 0.01 * F.col("raw")
-        return rows.select(F.col("id").alias(key), score.alias("score"))
+        return rows.select("id", score.alias("score"))
 
     def keep_below(self, docs: DataFrame, threshold: float, text: str = "text") -> DataFrame:
         """The rows of ``docs``, with all their columns, whose score is below ``threshold``.
@@ -214,5 +225,5 @@ class ToxicityModel:
         Rows travel with their text through the scoring, so nothing is joined or shuffled.
         Null and empty texts are scored as in ``score``; repeated rows stay or go together.
         """
-        whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col(f"`{text}`").alias("text"))
-        return self.score(whole, "text", "_doc").where(F.col("score") < threshold).select("_doc.*")
+        whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("id"))
+        return self._scored(whole, text).where(F.col("score") < threshold).select("id.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from ledgerlens.llm import jaccard_join as jj
@@ -37,3 +39,20 @@ def test_parities_of_fewer_shares(spark):
     for k in (512, 2048, 8192, 16384):
         found = [r[0] for r in rows.select(jj._folded("parity", jj.F.lit(k // 64))).collect()]
         assert found == [bits(s, min(k, 8192)) for s in sets]
+
+
+def test_shuffle_files_do_not_pile_up(spark):
+    # Made-up texts: ten groups of near copies.
+    docs = spark.range(60).selectExpr(
+        "id as doc_id", "concat_ws(' ', transform(sequence(1, 80), x -> sha(string(id % 10 * 1000 + x)))) || ' end ' || id as text")
+    stored = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f.name() for f in map(stored.getAllBlocks().apply, range(stored.getAllBlocks().size())) if f.isShuffle()}
+    before = shuffles()
+    found = jj.near_duplicate_groups(docs)
+    for _ in range(50):  # files are removed in the background
+        if not shuffles() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert [tuple(r) for r in found.select("doc_id", "component_id").orderBy("doc_id").collect()] == [(n, n % 10) for n in range(60)]
+    assert found.count() == found.count() == 60
