@@ -33,7 +33,7 @@ from ledgerlens.session import checkpoint_root
 FREQUENT = 1 << 19  # also the most links that are broadcast
 KNOWN = 200_000  # runs that a worker remembers before it starts anew
 TOGETHER, AT_ONCE = 50, 10_000  # new runs that are encoded as one text, and that are aligned at once
-BATCH_BYTES, BATCH_LINKS = 2 << 20, 1 << 19
+BATCH_BYTES, BATCH_LINKS = 1 << 19, 1 << 18
 B_IDS = (1 << 32) - 1  # a link is one number: A's id in the upper half, B's in the lower
 
 

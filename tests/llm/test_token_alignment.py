@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import token_alignment
-from ledgerlens.llm.token_alignment import align_texts, alignment_scores
+from ledgerlens.llm.text import slices
+from ledgerlens.llm.token_alignment import BATCH_BYTES, Aligner, align_texts, alignment_scores
 from tests.llm.test_operators import SCHEMA, made_up_texts
 
 ODD = ["é日\U0001F600x \U00010348 b", " ", "  two  spaces ", "a\r\n b\tc\n", "x▁y", "<|endoftext|> <s>a</s> <0x41>", "a\x00b ½   z  w",
@@ -78,3 +81,13 @@ def test_alignment(spark, monkeypatch, frequent):
 
 def test_alignment_of_nothing(spark):
     assert alignment_scores(spark.createDataFrame([], SCHEMA), *tokenizers()).count() == 0
+
+
+def test_memory_of_a_batch():
+    aligner, batch = Aligner(*tokenizers()), pa.RecordBatch.from_pydict({"text": [" made up words" * 700] * 400})
+    tracemalloc.start()
+    for part in slices([batch], "text", BATCH_BYTES):
+        aligner.texts(part.column("text"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50e6
