@@ -31,6 +31,8 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 FULL = 0.995  # sequences filled less than this are opened again for the next round
+PARTS = 50_000  # runs of letters that a worker remembers before it starts anew
+BATCH_BYTES = 1 << 20  # text that a worker encodes at once
 SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
@@ -45,15 +47,17 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known = Known()
         self.parts: dict[str, list[int]] = {}
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {n: as_letters.pre_tokenize_str(chr(n))[0][0] for n in range(ord("ß"), ord("ÿ") + 1)}
 
     def part(self, text: str) -> list[int]:
         """Ids of one run of plain letters or of punctuation."""
         if text not in self.parts:
-            if len(self.parts) > 300_000:
+            if len(self.parts) > PARTS:
                 self.parts.clear()
-            plain = text.lower() if text.isascii() else self.bytes.pre_tokenize_str(text.lower())[0][0]
-            self.parts[text] = [t.id for t in self.tokenizer.model.tokenize(plain)]
+            plain = text.lower() if text.isascii() else text.lower().translate(self.letters)
+            self.parts[text] = [t.id for t in self.model.tokenize(plain)]
         return self.parts[text]
 
     def words(self, words: list[str]) -> list[list[int]]:
@@ -73,8 +77,8 @@ class _Encoder:
         hashes, example, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
 
         def encode_new(new):
-            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
-            ids = self.words([data[a:b].tobytes().decode() for a, b in spans])
+            spans, raw = zip(starts[example[new]].tolist(), ends[example[new]].tolist()), data.tobytes()
+            ids = self.words([raw[a:b].decode() for a, b in spans])
             sizes = np.array([len(x) for x in ids], np.int64)
             return np.array([i for x in ids for i in x], np.int32), np.concatenate([[0], np.cumsum(sizes)])
 
@@ -95,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 4096, end_id: int
 
     def cut(batches):
         encoder = held(("packing", name), lambda: _Encoder(shared.value))
-        for part in slices(batches, "text", 4 << 20):
+        for part in slices(batches, "text", BATCH_BYTES):
             ids, at = encoder.texts(part.column("text"))
             out = []
             for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):

@@ -171,7 +171,7 @@ class Known:
     It stops learning at MOST words; later new words are encoded each time they come up.
     """
 
-    MOST = 1_000_000
+    MOST = 300_000
 
     def __init__(self):
         self.hashes, self.starts, self.sizes = np.empty(0, U), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -191,7 +191,7 @@ class Known:
         sizes = np.concatenate([self.sizes, np.diff(cuts)])
         if len(starts) <= self.MOST:
             every = np.concatenate([self.hashes, hashes[new]])
-            order = np.argsort(every)
+            order = np.argsort(every, kind="stable")  # merges the two sorted parts
             self.hashes, self.starts, self.sizes, self.ids = every[order], starts[order], sizes[order], ids
         return ids, starts[at], sizes[at]
 
