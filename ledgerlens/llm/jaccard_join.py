@@ -24,15 +24,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.text import U, kept_rows, numbered, shingle_hashes, slices
-from ledgerlens.session import setting
+from ledgerlens.session import DROP_SHUFFLES, setting
 
 PIVOTS = 6  # per shingle; more leave fewer members of a large group unconnected
 FREQUENT = 50_000  # shingles moved to the end of the order; more or fewer change the speed only
 TOP = U(1 << 63)
 PARITIES = 512  # per text at least, and one or two per shingle of longer ones
 MARKS = 1 << 25  # bits that mark the texts to verify (4 MB); where two share a bit, one is read in vain
-#: Spark otherwise keeps the files of every finished shuffle until the driver's next garbage collection finds them.
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _frequent_counts(words: int):

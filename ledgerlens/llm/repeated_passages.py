@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import U, Sums, as_bytes, joined_runs, marked, mix, numbered, slices
+from ledgerlens.session import DROP_SHUFFLES, setting
 
 REACH = 168  # strings around one anchor start at most so far before it
 BLOCK = 16
@@ -259,7 +260,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 200, text: str = "t
     rows; other columns are ignored.
     """
     docs = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
-    ranges = repeated_spans(docs, length).groupBy("_row").agg(F.collect_list(_pair("start", "stop")).alias("spans")).checkpoint()
+    with setting(docs.sparkSession, DROP_SHUFFLES, "true"):  # each step reads only what is stored before it
+        ranges = repeated_spans(docs, length).groupBy("_row").agg(F.collect_list(_pair("start", "stop")).alias("spans")).checkpoint()
 
     def cut(batches):
         for part in slices(batches, "text"):
