@@ -14,10 +14,10 @@ again, so the current table never double counts.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.operators import telemetry as tm
 from ledgerlens.sources.tables import SCHEMAS
@@ -140,7 +140,6 @@ def tool_totals(spark: SparkSession, updates: str) -> DataFrame:
 
 VERIFY_OUT = "session_id string, seq bigint, lookup_id string, outcome string, verified boolean, " \
              "verified_customer_id string"
-VERIFY_STATE = "seqs array<bigint>, ids array<string>, known array<boolean>"
 
 
 def replay_lookups(seqs: list[int], ids: list[str], known: list[bool]) -> list[tuple]:
@@ -149,7 +148,7 @@ def replay_lookups(seqs: list[int], ids: list[str], known: list[bool]) -> list[t
 
 
 def _session_folder():
-    """The per-session fold and the state handler, built as closures so that they
+    """The per-session fold and its use on batches of sessions, built as closures so that they
     are shipped to Python workers by value."""
     def replay(seqs, ids, known):
         out = []
@@ -165,33 +164,25 @@ def _session_folder():
             out.append((seq, lid, outcome, current is not None, current))
         return out
 
-    def handle(key, batches, state):
-        (session_id,) = key
-        if state.exists:
-            seqs, ids, known = (list(x) for x in state.get)
-        else:
-            seqs, ids, known = [], [], []
-        seen = set(seqs)
-        first_new = None
-        for pdf in batches:
-            for seq, lid, ok in zip(pdf["seq"], pdf["lookup_id"], pdf["known"]):
-                seq = int(seq)
-                if seq in seen:
-                    continue
-                seen.add(seq)
-                seqs.append(seq)
-                ids.append(lid)
-                known.append(bool(ok))
-                first_new = seq if first_new is None else min(first_new, seq)
-        state.update((seqs, ids, known))
-        if first_new is None:
-            return
-        rows = [r for r in replay(seqs, ids, known) if r[0] >= first_new]
-        yield pd.DataFrame({"session_id": session_id, "seq": [r[0] for r in rows],
-                            "lookup_id": [r[1] for r in rows], "outcome": [r[2] for r in rows],
-                            "verified": [r[3] for r in rows], "verified_customer_id": [r[4] for r in rows]})
-
-    return replay, handle
+    def fold(batches):
+        for batch in batches:
+            lookups = batch.column("lookups")
+            seqs, ids, known = (x.to_pylist() for x in lookups.flatten().flatten())
+            sessions, rows, at = [], [], 0
+            for session_id, size, since in zip(*(x.to_pylist() for x in (
+                    batch.column("session_id"), pc.list_value_length(lookups), batch.column("since")))):
+                part = slice(at, at + size)
+                new = [r for r in replay(seqs[part], ids[part], known[part]) if since is None or r[0] >= since]
+                sessions += [session_id] * len(new)
+                rows += new
+                at += size
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip((sessions, *zip(*rows)), kinds)], names=names)
+
+    names = ["session_id", "seq", "lookup_id", "outcome", "verified", "verified_customer_id"]
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.string()]
+    return replay, fold
 
 
 def stream_session_verification(spark: SparkSession, source: str, customers: DataFrame, updates: str,
@@ -209,9 +200,15 @@ def stream_session_verification(spark: SparkSession, source: str, customers: Dat
              .select("session_id", "seq", F.coalesce(F.col("customer_id"), F.lit("")).alias("lookup_id")))
     known_ids = customers.select(F.col("customer_id").alias("lookup_id"), F.lit(True).alias("hit"))
     lookups = (typed.join(known_ids, "lookup_id", "left")
-               .select("session_id", "seq", "lookup_id", F.coalesce(F.col("hit"), F.lit(False)).alias("known")))
-    result = lookups.groupBy("session_id").applyInPandasWithState(
-        _session_folder()[1], VERIFY_OUT, VERIFY_STATE, "update", GroupStateTimeout.NoTimeout)
+               .select("session_id", "seq", "lookup_id", F.coalesce(F.col("hit"), F.lit(False)).alias("known"))
+               .dropDuplicates(["session_id", "seq"]))
+    # The time is the same throughout a micro-batch, so it tells the lookups that came with this one.
+    age = -F.unix_millis(F.current_timestamp())
+    sessions = (lookups.withColumn("age", age).groupBy("session_id")
+                .agg(F.collect_list(F.struct("seq", "lookup_id", "known")).alias("lookups"),
+                     F.min(F.struct("age", "seq")).alias("newest"))
+                .select("session_id", "lookups", F.when(F.col("newest.age") == age, F.col("newest.seq")).alias("since")))
+    result = sessions.mapInArrow(_session_folder()[1], VERIFY_OUT)
     writer = (result.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_keep_current(updates, ["session_id", "seq"])))
     return _run(writer, available_now)
